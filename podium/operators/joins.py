@@ -1,0 +1,36 @@
+"""Join and distinct-count helpers that stay safe on skewed, very large inputs."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may hold to be broadcast explicitly. Lookup sides
+# here are narrow (a key and a few ids), so this stays in the tens of megabytes.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. Larger sides are returned
+    unchanged and joined by shuffle, where adaptive execution still converts the
+    join or splits skewed partitions at run time.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def count_distinct_by(
+    df: DataFrame, keys: Sequence[str], value: str | Column, name: str
+) -> DataFrame:
+    """Exact count of distinct non-NULL ``value`` per ``keys`` group.
+
+    Deduplicates (keys, value) first, which shuffles on the pair and so spreads a
+    hot key over many tasks, then counts with map-side partial aggregation.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    pairs = df.select(*keys, v.alias("__v")).where(F.col("__v").isNotNull()).distinct()
+    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

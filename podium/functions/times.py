@@ -33,7 +33,7 @@ def time_of_day_minutes(col: str | Column) -> Column:
 
 def _full_stamp_seconds(col: Column) -> Column:
     parts = [F.regexp_extract(col, FULL_STAMP, i) for i in range(1, 7)]
-    day = F.try_to_date(F.concat_ws("-", parts[0], parts[1], parts[2]), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.concat_ws("-", parts[0], parts[1], parts[2]), "yyyy-MM-dd")
     h, m = parts[3].cast("int"), parts[4].cast("int")
     s = F.when(parts[5] == "", F.lit(0)).otherwise(parts[5].cast("int"))
     ok = col.rlike(FULL_STAMP) & day.isNotNull() & (h <= 23) & (m <= 59) & (s <= 59)
@@ -51,3 +51,15 @@ def stamp_on_date(date_col: str | Column, time_col: str | Column) -> Column:
     bare = F.unix_date(d).cast("long") * 86400 + time_of_day_seconds(t)
     secs = F.coalesce(bare, _full_stamp_seconds(t))
     return F.timestamp_seconds(secs)
+
+
+# DuckDB SQL for time_of_day_seconds, for oracle statements; {c} is the column.
+TIME_SECONDS_SQL = (
+    "CASE WHEN regexp_full_match({c}, '(\\d{{1,2}}):(\\d{{1,2}})(:(\\d{{1,2}}))?') "
+    "AND TRY_CAST(regexp_extract({c}, '^(\\d+):(\\d+)', 1) AS INTEGER) <= 23 "
+    "AND TRY_CAST(regexp_extract({c}, '^(\\d+):(\\d+)', 2) AS INTEGER) <= 59 "
+    "AND coalesce(TRY_CAST(regexp_extract({c}, '^\\d+:\\d+:(\\d+)$', 1) AS INTEGER), 0) <= 59 "
+    "THEN TRY_CAST(regexp_extract({c}, '^(\\d+):(\\d+)', 1) AS INTEGER) * 3600 "
+    "+ TRY_CAST(regexp_extract({c}, '^(\\d+):(\\d+)', 2) AS INTEGER) * 60 "
+    "+ coalesce(TRY_CAST(regexp_extract({c}, '^\\d+:\\d+:(\\d+)$', 1) AS INTEGER), 0) END"
+)

@@ -213,3 +213,9 @@ SELECT batch_id, len(missing_feeds) = 0 AND len(invalid_feeds) = 0 AS admitted,
        missing_feeds, invalid_feeds FROM gate"""
 )
 ADMITTED_FILES_SQL = "WITH " + LANDING_CTES_SQL + "\nSELECT * FROM admitted"
+
+
+def admitted_sql(*feeds: tuple[str, str]) -> str:
+    """``WITH`` clause of the gate plus one admitted-rows CTE per (table, alias)."""
+    ctes = [LANDING_CTES_SQL] + [admitted_feed_sql(t, a) for t, a in feeds]
+    return "WITH " + ",\n".join(ctes) + "\n"

@@ -94,3 +94,42 @@ def assign_new_ids(
     numbered = number_rows(fresh, order, id_col, start)
     old = keys.join(existing.select(*key_cols, id_col), list(key_cols), "inner")
     return old.unionByName(numbered)
+
+
+# Buckets of the hash-partitioned numbering; each bucket is numbered by one task,
+# so this bounds neither correctness nor scale, only how the work is split.
+ID_BUCKETS = 512
+
+
+def dense_ids(
+    df: DataFrame,
+    order: Sequence[str | Column],
+    name: str,
+    start: int | Column = 1,
+    bucket_by: Sequence[str] | None = None,
+    buckets: int = ID_BUCKETS,
+) -> DataFrame:
+    """Add ``name``: distinct consecutive integers from ``start``, deterministically.
+
+    Rows are spread over ``buckets`` by a hash of ``bucket_by`` (default: the
+    ``order`` columns), numbered inside each bucket by ``order`` with a window
+    partitioned by bucket, and shifted by the sizes of the buckets before them.
+    The result depends only on the rows, never on partitioning or task timing, so
+    a recomputed task yields the same ids and no checkpoint is needed. Only the
+    per-bucket sizes (at most ``buckets`` rows) are broadcast.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    hash_cols = [F.col(c) for c in bucket_by] if bucket_by else cols
+    bucket = F.pmod(F.xxhash64(*hash_cols), F.lit(buckets))
+    tagged = df.withColumn("__b", bucket)
+    ranked = tagged.withColumn("__rn", F.row_number().over(Window.partitionBy("__b").orderBy(*cols)))
+    sizes = tagged.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select(
+        "__b", (F.sum("__n").over(Window.orderBy("__b")) - F.col("__n")).alias("__off")
+    )
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    return (
+        ranked.join(F.broadcast(offsets), "__b")
+        .withColumn(name, (start_col + F.col("__off") + F.col("__rn") - 1).cast("long"))
+        .drop("__b", "__rn", "__off")
+    )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.keys import number_rows
+from podium.operators.keys import dense_ids
 
 
 def upsert(
@@ -81,14 +81,13 @@ def merge_dimension(
     """Next snapshot of a dimension after merging the versions of newer batches.
 
     Existing keys keep their id and first batch and take the newest attributes;
-    new keys get ids after the highest existing id, in order of first batch and
-    then key, so ids never depend on partitioning or on how batches were grouped
-    into runs.
+    new keys get distinct ids after the highest existing id. Ids are computed from
+    the keys alone (``dense_ids``), so they never depend on partitioning.
     """
     latest = latest_versions(versions, keys, attrs)
     order = ["first_batch_id", *keys]
     if prior is None:
-        snap = number_rows(latest, order, id_col)
+        snap = dense_ids(latest, order, id_col, bucket_by=keys)
         return snap.select(id_col, *keys, *attrs, "first_batch_id", "last_batch_id")
     merged = upsert(
         prior.drop(id_col).withColumn("__id", prior[id_col]),
@@ -99,6 +98,6 @@ def merge_dimension(
     old = merged.where(F.col("__id").isNotNull()).withColumnRenamed("__id", id_col)
     fresh = merged.where(F.col("__id").isNull()).drop("__id")
     top = prior.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).scalar()
-    fresh = number_rows(fresh, order, id_col, top + F.lit(1))
+    fresh = dense_ids(fresh, order, id_col, top + F.lit(1), bucket_by=keys)
     cols = [id_col, *keys, *attrs, "first_batch_id", "last_batch_id"]
     return old.select(*cols).unionByName(fresh.select(*cols))

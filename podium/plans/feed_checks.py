@@ -32,7 +32,7 @@ def feed_row_counts(spark: SparkSession, root: str) -> DataFrame:
     files = file_batches(inp.landing)
     out = []
     for feed in FEEDS:
-        rows = with_batch(inp.feed(feed), files)
+        rows = with_batch(inp.feed(feed), files, bound=inp.listing_rows)
         cols = list(feed.columns) + [FILE_NAME]
         per_row = rows.groupBy("batch_id", *cols).agg(F.count(F.lit(1)).alias("n"))
         out.append(

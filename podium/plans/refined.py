@@ -81,12 +81,14 @@ def _session_dates(virtual: DataFrame, refined_sessions: DataFrame) -> DataFrame
         "session_title", "session_date", F.col("batch_id").alias("sb")
     ).distinct()
     joined = wanted.join(cand, "session_title").where(F.col("sb") <= F.col("batch_id"))
-    own = F.col("sb") == F.col("batch_id")
-    per = joined.groupBy("session_title", "batch_id").agg(
-        F.count_distinct("session_date").alias("n_all"),
+    per_date = joined.groupBy("session_title", "batch_id", "session_date").agg(
+        F.max(F.col("sb") == F.col("batch_id")).alias("own")
+    )
+    per = per_date.groupBy("session_title", "batch_id").agg(
+        F.count(F.lit(1)).alias("n_all"),
         F.max("session_date").alias("any_date"),
-        F.count_distinct(F.when(own, F.col("session_date"))).alias("n_own"),
-        F.max(F.when(own, F.col("session_date"))).alias("own_date"),
+        F.count(F.when(F.col("own"), 1)).alias("n_own"),
+        F.max(F.when(F.col("own"), F.col("session_date"))).alias("own_date"),
     )
     return per.select(
         "session_title",
@@ -215,7 +217,7 @@ def batch_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """
     inp = Inputs(spark, root)
     files = file_batches(inp.landing)
-    rows = {f.table: with_batch(inp.feed(f), files) for f in (EVENT, SESSION, INPERSON, VIRTUAL, POLL)}
+    rows = {f.table: with_batch(inp.feed(f), files, bound=inp.listing_rows) for f in (EVENT, SESSION, INPERSON, VIRTUAL, POLL)}
     sessions_ok, sessions_bad = refine_sessions(rows[SESSION.table])
     _, events_bad = refine_events(rows[EVENT.table])
     _, polls_bad = refine_polls(rows[POLL.table])

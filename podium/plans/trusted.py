@@ -19,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,6 +89,11 @@ def _lower(*names: str) -> dict[str, Column]:
     return {n: F.lower(F.col(n)) for n in names}
 
 
+def _keep(df: DataFrame) -> DataFrame:
+    """Persist a frame several trusted tables reuse (spills to disk when large)."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _as_int(c: Column) -> Column:
     return F.when(c.rlike(WHOLE_NUMBER), c.cast("long")).cast("int")
 
@@ -110,9 +116,9 @@ class TrustedModel:
     @cached_property
     def event_dim(self) -> DataFrame:
         prior = self.prior.event_dim if self.prior else None
-        return merge_dimension(prior, self.event_rows, EVENT_KEY, EVENT_ATTRS, "event_id").select(
+        return _keep(merge_dimension(prior, self.event_rows, EVENT_KEY, EVENT_ATTRS, "event_id").select(
             *EVENT_DIM_COLUMNS
-        )
+        ))
 
     @cached_property
     def only_event(self) -> DataFrame:
@@ -167,9 +173,9 @@ class TrustedModel:
     @cached_property
     def session_dim(self) -> DataFrame:
         prior = self.prior.session_dim if self.prior else None
-        return merge_dimension(
+        return _keep(merge_dimension(
             prior, self.session_rows, SESSION_KEY, SESSION_ATTRS, "session_id"
-        ).select(*SESSION_DIM_COLUMNS)
+        ).select(*SESSION_DIM_COLUMNS))
 
     @cached_property
     def session_history(self) -> DataFrame:
@@ -233,7 +239,7 @@ class TrustedModel:
         r = r.join(res.withColumnRenamed("event_id", "session_event_id"), ["title", "batch_id"], "left")
         r = r.join(broadcast_if_small(self.only_event), "batch_id", "left")
         r = r.withColumn("event_id", F.coalesce("session_event_id", "only_event_id"))
-        return r.where(F.col("event_id").isNotNull()).drop("only_event_id")
+        return _keep(r.where(F.col("event_id").isNotNull()).drop("only_event_id"))
 
     @cached_property
     def registrant_dim(self) -> DataFrame:
@@ -242,7 +248,7 @@ class TrustedModel:
             prior, self.registrant_rows, REGISTRANT_KEY, REGISTRANT_ATTRS, "attendee_id"
         )
         names = self.event_dim.select("event_id", "event_name")
-        return dim.join(names, "event_id", "left").select(*REGISTRANT_DIM_COLUMNS)
+        return _keep(dim.join(names, "event_id", "left").select(*REGISTRANT_DIM_COLUMNS))
 
     @cached_property
     def registrant_ids(self) -> DataFrame:
@@ -273,16 +279,18 @@ class TrustedModel:
     def question_dim(self) -> DataFrame:
         prior = self.prior.question_dim if self.prior else None
         rows = self.new.polls.select(F.col("poll_question").alias("question_text"), "batch_id")
-        return merge_dimension(prior, rows, QUESTION_KEY, (), "question_id").select(
+        return _keep(merge_dimension(prior, rows, QUESTION_KEY, (), "question_id").select(
             *QUESTION_DIM_COLUMNS
-        )
+        ))
 
     # ------------------------------------------------------------ bridges
     @cached_property
     def attendance(self) -> DataFrame:
         """Registrant rows whose title resolved, with their attendee_id."""
-        return self.registrant_rows.where(F.col("session_id").isNotNull()).join(
-            self.registrant_ids, list(REGISTRANT_KEY)
+        return _keep(
+            self.registrant_rows.where(F.col("session_id").isNotNull()).join(
+                self.registrant_ids, list(REGISTRANT_KEY)
+            )
         )
 
     @cached_property
@@ -299,7 +307,7 @@ class TrustedModel:
         qid = self.question_dim.select("question_id", F.col("question_text").alias("poll_question"))
         p = p.join(qid, "poll_question")
         res = self.resolve_titles(p.select("title", "batch_id"))
-        return p.drop("session_title").join(res, ["title", "batch_id"])
+        return _keep(p.drop("session_title").join(res, ["title", "batch_id"]))
 
     @cached_property
     def question_attendee_bridge(self) -> DataFrame:

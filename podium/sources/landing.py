@@ -8,10 +8,10 @@ feed rows are admitted by joining their ``file_name`` to the admitted files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.operators.joins import broadcast_if_small
+from podium.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from podium.schemas import FEEDS, FILE_NAME, Feed
 
 FEED_NAMES = sorted(f.name for f in FEEDS)
@@ -74,31 +74,64 @@ def header_check(landing: DataFrame) -> DataFrame:
     )
 
 
+def _feed_sets(checked: DataFrame) -> tuple[Column, Column]:
+    """Present and invalid feed sets of a batch, as aggregate expressions.
+
+    Sets ignore repeated listing rows, so the listing needs no deduplication.
+    """
+    present = F.collect_set(F.when(F.col("readable"), F.col("feed")))
+    invalid = F.collect_set(F.when(F.col("readable") & ~F.col("valid_schema"), F.col("feed")))
+    return present, invalid
+
+
+def _verdict(present: Column, invalid: Column) -> tuple[Column, Column, Column]:
+    all_feeds = F.array(*[F.lit(n) for n in FEED_NAMES])
+    missing = F.array_sort(F.array_except(all_feeds, present))
+    bad = F.array_sort(invalid)
+    return (F.size(missing) == 0) & (F.size(bad) == 0), missing, bad
+
+
+def _checked_rows(landing: DataFrame) -> DataFrame:
+    """Every listing row (repeats included) with readable and valid_schema."""
+    declared = F.element_at(_declared_names(), F.col("feed"))
+    n = F.size(declared)
+    readable = F.coalesce((F.col("size_bytes") > 0) & F.col("header_line").isNotNull(), F.lit(False))
+    header = F.when(readable, F.split("header_line", ",", -1))
+    valid = F.coalesce((F.size(header) >= n) & (F.slice(header, 1, n) == declared), F.lit(False))
+    return landing.withColumns({"readable": readable, "valid_schema": valid})
+
+
 def gate(landing: DataFrame) -> DataFrame:
     """Per batch: admitted, missing_feeds and invalid_feeds (sorted, empty if none)."""
-    checked = _checked(landing)
-    all_feeds = F.array(*[F.lit(n) for n in FEED_NAMES])
-    per_batch = checked.groupBy("batch_id").agg(
-        F.collect_set(F.when(F.col("readable"), F.col("feed"))).alias("present"),
-        F.collect_set(
-            F.when(F.col("readable") & ~F.col("valid_schema"), F.col("feed"))
-        ).alias("invalid"),
+    present, invalid = _feed_sets(_checked_rows(landing))
+    per_batch = _checked_rows(landing).groupBy("batch_id").agg(
+        present.alias("present"), invalid.alias("invalid")
     )
-    missing = F.array_sort(F.array_except(all_feeds, F.col("present")))
-    invalid = F.array_sort(F.col("invalid"))
+    admitted, missing, bad = _verdict(F.col("present"), F.col("invalid"))
     return per_batch.select(
         "batch_id",
-        ((F.size(missing) == 0) & (F.size(invalid) == 0)).alias("admitted"),
+        admitted.alias("admitted"),
         missing.alias("missing_feeds"),
-        invalid.alias("invalid_feeds"),
+        bad.alias("invalid_feeds"),
     )
 
 
 def admitted_files(landing: DataFrame) -> DataFrame:
-    """Listed files of admitted batches, the only files a load may read."""
-    ok = gate(landing).where("admitted").select("batch_id")
-    return listing(landing).join(ok, "batch_id", "left_semi").select(
-        "file_path", "batch_id", "feed", "size_bytes", "modified_at"
+    """Listed files of admitted batches, the only files a load may read.
+
+    The verdict is computed over a window partitioned by batch, and the
+    deduplication of repeated listing rows reuses that partitioning, so the whole
+    gate costs one shuffle of the listing.
+    """
+    present, invalid = _feed_sets(_checked_rows(landing))
+    w = Window.partitionBy("batch_id")
+    admitted, _, _ = _verdict(present.over(w), invalid.over(w))
+    return (
+        _checked_rows(landing)
+        .withColumn("admitted", admitted)
+        .where("admitted")
+        .dropDuplicates(["batch_id", "file_path"])
+        .select("file_path", "batch_id", "feed", "size_bytes", "modified_at")
     )
 
 
@@ -107,24 +140,29 @@ def file_batches(landing: DataFrame) -> DataFrame:
     return listing(landing).select(F.col("file_path").alias(FILE_NAME), "batch_id")
 
 
-def with_batch(rows: DataFrame, files: DataFrame) -> DataFrame:
+def with_batch(rows: DataFrame, files: DataFrame, bound: int | None = None) -> DataFrame:
     """Attach batch_id to feed rows through their file_name (inner join).
 
     ``files`` has one row per file, so rows are never multiplied. The file list is
-    tiny next to the rows it labels and is broadcast after a size check.
+    tiny next to the rows it labels and is broadcast after a size check: ``bound``
+    is a known upper limit of its rows (the listing it came from), else it is
+    counted.
     """
+    if bound is not None:
+        small = F.broadcast(files) if bound <= BROADCAST_MAX_ROWS else files
+        return rows.join(small, FILE_NAME, "inner")
     return rows.join(broadcast_if_small(files), FILE_NAME, "inner")
 
 
-def admitted_rows(landing: DataFrame, rows: DataFrame) -> DataFrame:
+def admitted_rows(landing: DataFrame, rows: DataFrame, bound: int | None = None) -> DataFrame:
     """Feed rows of admitted batches, with their batch_id."""
     files = admitted_files(landing).select(F.col("file_path").alias(FILE_NAME), "batch_id")
-    return with_batch(rows, files)
+    return with_batch(rows, files, bound=landing.count() if bound is None else bound)
 
 
 def admitted_feed(inputs, feed: Feed) -> DataFrame:
     """Rows of one feed table restricted to admitted batches, with batch_id."""
-    return admitted_rows(inputs.landing, inputs.feed(feed))
+    return admitted_rows(inputs.landing, inputs.feed(feed), bound=inputs.listing_rows)
 
 
 def batch_first_arrival(landing: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def merge_dimension(
         snap = dense_ids(latest, order, id_col, bucket_by=keys)
         return snap.select(id_col, *keys, *attrs, "first_batch_id", "last_batch_id")
     merged = upsert(
-        prior.drop(id_col).withColumn("__id", prior[id_col]),
+        prior.withColumnRenamed(id_col, "__id"),
         latest,
         keys,
         update=[*attrs, "last_batch_id"],

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import getpass
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 class RunContext:
     user: str
     run_date: dt.date
-    run_ts: dt.datetime = field(default=None)  # type: ignore[assignment]
+    run_ts: dt.datetime | None = None
 
     def __post_init__(self) -> None:
         if self.run_ts is None:

@@ -1,9 +1,9 @@
 """Landing gate: which listed files and batches may be loaded.
 
 A landing batch is admitted only when all five feed files are present, readable
-and carry a valid header. The reference check probes one file at a time on the
-driver; here the whole listing is checked at once as a grouped DataFrame job, and
-feed rows are admitted by joining their ``file_name`` to the admitted files.
+and carry a valid header. The whole listing is checked at once as one grouped
+DataFrame job, rather than probing files one by one, and feed rows are admitted
+by joining their ``file_name`` to the admitted files.
 """
 
 from __future__ import annotations

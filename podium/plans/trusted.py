@@ -19,12 +19,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.functions.times import stamp_on_date
 from podium.operators.joins import broadcast_if_small
+from podium.operators.keys import materialise
 from podium.operators.merge import merge_dimension
 from podium.plans import refined as refined_ops
 from podium.schemas import EVENT, INPERSON, POLL, RATING_QUESTION, SESSION, TARGET_RATING, VIRTUAL
@@ -90,8 +90,12 @@ def _lower(*names: str) -> dict[str, Column]:
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    """Persist a frame several trusted tables reuse (spills to disk when large)."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Checkpoint a frame several trusted tables reuse.
+
+    The reliable checkpoint both fixes its rows (ids included) if tasks are
+    retried and cuts its lineage, so plans built on top stay small.
+    """
+    return materialise(df)
 
 
 def _as_int(c: Column) -> Column:

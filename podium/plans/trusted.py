@@ -291,10 +291,9 @@ class TrustedModel:
     @cached_property
     def attendance(self) -> DataFrame:
         """Registrant rows whose title resolved, with their attendee_id."""
-        return _keep(
-            self.registrant_rows.where(F.col("session_id").isNotNull()).join(
-                self.registrant_ids, list(REGISTRANT_KEY)
-            )
+        # Built on checkpointed frames, so the plan stays shallow without its own.
+        return self.registrant_rows.where(F.col("session_id").isNotNull()).join(
+            self.registrant_ids, list(REGISTRANT_KEY)
         )
 
     @cached_property
@@ -311,7 +310,7 @@ class TrustedModel:
         qid = self.question_dim.select("question_id", F.col("question_text").alias("poll_question"))
         p = p.join(qid, "poll_question")
         res = self.resolve_titles(p.select("title", "batch_id"))
-        return _keep(p.drop("session_title").join(res, ["title", "batch_id"]))
+        return p.drop("session_title").join(res, ["title", "batch_id"])
 
     @cached_property
     def question_attendee_bridge(self) -> DataFrame:

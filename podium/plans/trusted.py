@@ -240,7 +240,10 @@ class TrustedModel:
         r = self.new.registrants.withColumns(_lower("first_name", "last_name", "job_role", "state"))
         r = r.withColumn("title", F.lower("session_title")).drop("session_title")
         res = self.resolve_titles(r.where(F.col("title").isNotNull()).select("title", "batch_id"))
-        r = r.join(res.withColumnRenamed("event_id", "session_event_id"), ["title", "batch_id"], "left")
+        # One row per (title, batch): broadcast when its size allows, so a title
+        # carrying a large share of all rows never concentrates in one shuffle task.
+        res = broadcast_if_small(res.withColumnRenamed("event_id", "session_event_id"))
+        r = r.join(res, ["title", "batch_id"], "left")
         r = r.join(broadcast_if_small(self.only_event), "batch_id", "left")
         r = r.withColumn("event_id", F.coalesce("session_event_id", "only_event_id"))
         return _keep(r.where(F.col("event_id").isNotNull()).drop("only_event_id"))
@@ -308,8 +311,8 @@ class TrustedModel:
         """Refined poll rows with question_id and their resolved session."""
         p = self.new.polls.withColumn("title", F.lower("session_title"))
         qid = self.question_dim.select("question_id", F.col("question_text").alias("poll_question"))
-        p = p.join(qid, "poll_question")
-        res = self.resolve_titles(p.select("title", "batch_id"))
+        p = p.join(broadcast_if_small(qid), "poll_question")
+        res = broadcast_if_small(self.resolve_titles(p.select("title", "batch_id")))
         return p.drop("session_title").join(res, ["title", "batch_id"])
 
     @cached_property

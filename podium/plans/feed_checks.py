@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from podium.functions.dates import PARSE_DATE_SQL, parse_feed_date
 from podium.functions.hashing import row_hash
 from podium.functions.text import session_key
-from podium.functions.times import stamp_on_date
+from podium.functions.times import TIME_SECONDS_SQL, stamp_on_date
 from podium.plans import common
 from podium.schemas import ALLOWED_COUNTRIES, EVENT, FEEDS, FILE_NAME, SESSION
 from podium.sources.inputs import Inputs
@@ -248,3 +248,21 @@ def session_time_stamps(spark: SparkSession, root: str) -> DataFrame:
         stamp_on_date("d", "exact_end_time").alias("exact_end_ts"),
         FILE_NAME,
     )
+
+
+def _stamp_sql(t: str) -> str:
+    bare = f"CAST(d AS TIMESTAMP) + to_seconds({TIME_SECONDS_SQL.format(c=t)})"
+    full = (
+        f"CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} .+') "
+        f"THEN CAST(try_strptime(left({t}, 10), '%Y-%m-%d') AS TIMESTAMP) + "
+        f"to_seconds({TIME_SECONDS_SQL.format(c=f'substr({t}, 12)')}) END"
+    )
+    return f"coalesce({bare}, {full})"
+
+
+SESSION_TIME_STAMPS_SQL = f"""
+WITH s AS (SELECT *, {PARSE_DATE_SQL.format(c="session_date")} AS d FROM feed_session)
+SELECT session_title, d AS session_date, {_stamp_sql("start_time")} AS start_ts,
+       {_stamp_sql("end_time")} AS end_ts, {_stamp_sql("exact_start_time")} AS exact_start_ts,
+       {_stamp_sql("exact_end_time")} AS exact_end_ts, file_name
+FROM s WHERE d IS NOT NULL"""

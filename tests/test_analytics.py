@@ -30,6 +30,7 @@ CASES = [
     (feed_checks.session_key_check, feed_checks.SESSION_KEY_CHECK_SQL),
     (feed_checks.required_field_rejects, feed_checks.REQUIRED_FIELD_REJECTS_SQL),
     (feed_checks.parse_feed_dates, feed_checks.PARSE_FEED_DATES_SQL),
+    (feed_checks.session_time_stamps, feed_checks.SESSION_TIME_STAMPS_SQL),
 ]
 
 

@@ -17,7 +17,7 @@ from podium.functions.hashing import row_hash
 from podium.functions.text import session_key
 from podium.functions.times import TIME_SECONDS_SQL, stamp_on_date
 from podium.plans import common
-from podium.schemas import ALLOWED_COUNTRIES, EVENT, FEEDS, FILE_NAME, SESSION
+from podium.schemas import ALLOWED_COUNTRIES, FEEDS, FILE_NAME, SESSION
 from podium.sources.inputs import Inputs
 from podium.sources.landing import admitted_sql, file_batches, with_batch
 

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from podium.context import RunContext
 from podium.operators.keys import checkpoint_dir
@@ -15,7 +15,7 @@ from podium.operators.quality import expect_in_set, expect_not_null, validate_ch
 from podium.plans import trusted
 from podium.plans.loads import Warehouse
 from podium.plans.layers import layer_schemas
-from podium.schemas import ALLOWED_COUNTRIES, FEEDS, FILE_NAME
+from podium.schemas import ALLOWED_COUNTRIES, FILE_NAME
 
 # The thirteen expectations over the three trusted dimensions.
 SUITES = {

@@ -89,7 +89,7 @@ def coattendance_pagerank(
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iter: int = 1000,
-    steps_per_checkpoint: int = 4,
+    steps_per_checkpoint: int = 10,
 ) -> DataFrame:
     """Weighted PageRank of nodes linked by shared members, from the incidence.
 
@@ -118,26 +118,31 @@ def coattendance_pagerank(
     base = (1.0 - damping) / n
     by_member = Window.partitionBy("member")
 
-    def step(rank: DataFrame) -> DataFrame:
-        # The state is read once for x and once for the mass of nodes without edges.
+    # Nodes without edges receive nothing from neighbours, so they all hold the
+    # same rank r_d and their mass follows a scalar recurrence: the step reads the
+    # state once, and several steps fit between checkpoints.
+    n_d = nodes.where(F.col("out_w") == 0).count()
+
+    def step(rank: DataFrame, spread: float) -> DataFrame:
         x = nodes.join(rank, "node").select(
             "node", F.when(F.col("out_w") > 0, F.col("rank") / F.col("out_w")).otherwise(0.0).alias("x")
         )
         xs = F.broadcast(x) if small else x
         rows = inc.join(xs, "node").withColumn("xsum", F.sum("x").over(by_member))
         y = rows.groupBy("node").agg(F.sum(F.col("xsum") - F.col("x")).alias("y"))
-        dangling = nodes.where(F.col("out_w") == 0).join(rank, "node").agg(F.sum("rank")).scalar()
-        spread = F.coalesce(dangling, F.lit(0.0)) / F.lit(n)
         return nodes.join(y, "node", "left").select(
             "node",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("y", F.lit(0.0)) + spread)).alias("rank"),
+            (F.lit(base) + F.lit(damping) * (F.coalesce("y", F.lit(0.0)) + F.lit(spread))).alias("rank"),
         )
 
+    r_d = 1.0 / n
     state = materialise(nodes.select("node", F.lit(1.0 / n).alias("rank")))
     for _ in range(max(1, max_iter // steps_per_checkpoint)):
         r = state
         for _ in range(steps_per_checkpoint):
-            r = step(r)
+            spread = n_d * r_d / n
+            r = step(r, spread)
+            r_d = base + damping * spread
         nxt = materialise(r)
         prev = state.select("node", F.col("rank").alias("prev"))
         change = nxt.join(prev, "node").agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]

@@ -39,47 +39,67 @@ def _canon(edges: DataFrame) -> DataFrame:
     ).where(F.col("hi") != F.col("lo")).distinct()
 
 
+def _with_min(pairs: DataFrame) -> DataFrame:
+    """Pairs (a, b) with ``m``, the smallest of a and its partners b.
+
+    The minima are stored before the join. Both join sides then have a shuffle of their
+    own, so adaptive execution can split the partition of a node with very many partners.
+    """
+    smallest = materialise(pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")))
+    return pairs.join(smallest, "a")
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("hi").alias("a"), F.col("lo").alias("b")).unionByName(
         e.select(F.col("lo").alias("a"), F.col("hi").alias("b"))
     )
-    m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    out = both.join(m, "a").where(F.col("b") > F.col("a")).select(
-        F.col("b").alias("src"), F.col("m").alias("dst")
+    return _canon(
+        _with_min(both).where(F.col("b") > F.col("a")).select(F.col("b").alias("src"), F.col("m").alias("dst"))
     )
-    return _canon(out)
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy(F.col("hi").alias("a")).agg(F.min("lo").alias("m"))
-    j = e.join(m, e.hi == m.a)
-    out = j.select(F.col("lo").alias("src"), F.col("m").alias("dst")).unionByName(
-        j.select(F.col("hi").alias("src"), F.col("m").alias("dst"))
+    down = e.select(F.col("hi").alias("a"), F.col("lo").alias("b"))
+    hubs = _with_min(down)
+    return _canon(
+        hubs.select(F.col("b").alias("src"), F.col("m").alias("dst")).unionByName(
+            hubs.select(F.col("a").alias("src"), F.col("m").alias("dst"))
+        )
     )
-    return _canon(out)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _digest(e: DataFrame) -> tuple:
+    """Equal for equal sets of edges."""
+    h = F.xxhash64("hi", "lo")
+    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(h.cast("decimal(20,0)"))).first())
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, component) of every node that has an edge; ``component`` is its smallest node.
+
+    ``edges`` has columns ``src`` and ``dst``. Rounds go on until one changes nothing.
+    """
+    e = materialise(_canon(edges))
+    before, now = None, _digest(e)
+    while now[0] and now != before:
+        e = materialise(_small_star(_large_star(e)))
+        before, now = now, _digest(e)
+    # Converged edges form stars: every node points to its component's smallest.
+    roots = e.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    return e.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(roots)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its connected component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` of the same
     type. Returns (node, component, size); isolated nodes are their own component.
     """
-    e = materialise(_canon(edges))
-    for _ in range(max_rounds):
-        nxt = materialise(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
-    # Converged edges form stars: every node points to its component's minimum.
-    label = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component"))
-    roots = e.select(F.col("lo").alias("node"), F.col("lo").alias("component"))
-    labels = label.unionByName(roots).groupBy("node").agg(F.min("component").alias("component"))
+    labels = materialise(component_labels(edges))
     out = nodes.select("node").distinct().join(labels, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
-    sizes = out.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = materialise(out.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return out.join(sizes, "component").select("node", "component", "size")
 
 
@@ -101,7 +121,7 @@ def coattendance_pagerank(
     (X(p) - x(t)), X(p) being the sum of x over p's nodes, a window over the
     incidence partitioned by member. ``all_nodes`` (column ``node``) adds nodes
     without members. Iterates until the L1 change is below ``tol``; returns
-    (node, rank).
+    (node, rank), and raises if ``max_iter`` steps do not get there.
     """
     inc = materialise(incidence.select("member", "node").distinct().repartition("member"))
     deg = inc.groupBy("member").agg(F.count(F.lit(1)).alias("deg"))
@@ -137,7 +157,7 @@ def coattendance_pagerank(
 
     r_d = 1.0 / n
     state = materialise(nodes.select("node", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max(1, max_iter // steps_per_checkpoint)):
+    for _ in range(0, max_iter, steps_per_checkpoint):
         r = state
         for _ in range(steps_per_checkpoint):
             spread = n_d * r_d / n
@@ -149,5 +169,5 @@ def coattendance_pagerank(
         state = nxt
         # The change over several steps bounds the change of the last one.
         if change is not None and change < tol:
-            break
-    return state
+            return state
+    raise RuntimeError(f"PageRank still changes by {change} after {max_iter} steps")

@@ -9,6 +9,7 @@ document, and id *i* of a block starts at bit *i x width*, so a range can be rea
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -17,12 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.llm.bpe_text import encode_bpe
+from podium.llm.chunk_table import bpe_table, pack_ids
 from podium.llm.common import range_part, range_splits, scratch_path
 from podium.sources.inputs import read_table
 
 END_ID = 2
-LANES = 64
 
 
 def id_width(vocabulary: int) -> int:
@@ -30,50 +30,60 @@ def id_width(vocabulary: int) -> int:
     return max(1, (vocabulary - 1).bit_length())
 
 
+def _layout(width: int) -> tuple[int, int]:
+    """The fewest ids that fill whole 64-bit words, and the number of those words."""
+    shared = math.gcd(width, 64)
+    return 64 // shared, width // shared
+
+
 def pack_bits(ids: np.ndarray, width: int) -> bytes:
     """``ids`` at ``width`` bits each (1 to 32), padded to a whole byte."""
-    rows = -(-len(ids) // LANES)
-    lanes = np.zeros((rows, LANES), np.uint64)
-    lanes.ravel()[: len(ids)] = ids
-    words = np.zeros((rows, width), "<u8")
-    for lane in range(LANES):
+    lanes, wide = _layout(width)
+    rows = -(-len(ids) // lanes)
+    values = np.zeros((rows, lanes), np.uint64)
+    values.ravel()[: len(ids)] = ids
+    words = np.zeros((rows, wide), "<u8")
+    for lane in range(lanes):
         word, shift = divmod(lane * width, 64)
-        words[:, word] |= lanes[:, lane] << np.uint64(shift)
+        words[:, word] |= values[:, lane] << np.uint64(shift)
         if shift + width > 64:
-            words[:, word + 1] |= lanes[:, lane] >> np.uint64(64 - shift)
+            words[:, word + 1] |= values[:, lane] >> np.uint64(64 - shift)
     return words.tobytes()[: -(-len(ids) * width // 8)]
 
 
 def unpack_bits(packed: bytes, width: int, count: int, start: int = 0) -> np.ndarray:
-    """``count`` ids from number ``start`` on, read from their own bytes alone."""
-    first, skip = divmod(start * width, 8)
-    bits = packed[first : -(-(start + count) * width // 8)]
-    if skip:
-        return unpack_bits(np.packbits(
-            np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")[skip:], bitorder="little"
-        ).tobytes(), width, count)
-    rows = -(-count // LANES)
-    words = np.frombuffer(bits.ljust(rows * width * 8, b"\0"), "<u8").reshape(rows, width)
-    lanes = np.empty((rows, LANES), np.uint64)
-    for lane in range(LANES):
+    """``count`` ids from number ``start`` on, read from the words that hold them alone."""
+    lanes, wide = _layout(width)
+    row, skip = divmod(start, lanes)
+    rows = -(-(skip + count) // lanes)
+    held = packed[row * wide * 8 : (row + rows) * wide * 8]
+    words = np.frombuffer(held.ljust(rows * wide * 8, b"\0"), "<u8").reshape(rows, wide)
+    values = np.empty((rows, lanes), np.uint64)
+    for lane in range(lanes):
         word, shift = divmod(lane * width, 64)
-        lanes[:, lane] = words[:, word] >> np.uint64(shift)
+        values[:, lane] = words[:, word] >> np.uint64(shift)
         if shift + width > 64:
-            lanes[:, lane] |= words[:, word + 1] << np.uint64(64 - shift)
-    return (lanes.ravel()[:count] & np.uint64((1 << width) - 1)).astype("<u4")
-
-
-def packed_column(ids: Column, width: int) -> Column:
-    """Packed 32-bit ids (little-endian) repacked at ``width`` bits."""
-
-    @F.arrow_udf("binary")
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array(
-                (pack_bits(np.frombuffer(row.as_py(), "<u4"), width) for row in batch), pa.binary()
+            values[:, lane] |= words[:, word + 1] << np.uint64(64 - shift)
+    return (values.ravel()[skip : skip + count] & np.uint64((1 << width) - 1)).astype("<u4")
+
+
+def encode_packed(text: Column, tokenizer_path: str, end_id: int, width: int) -> Column:
+    """Struct of ``n_tokens`` and ``bits``: a text's ids and ``end_id`` at ``width`` bits each."""
+
+    @F.arrow_udf("n_tokens long, bits binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table, end = bpe_table(tokenizer_path), pack_ids([end_id])
+        for texts in batches:
+            counts, blocks = [], []
+            for text in texts:
+                ids = np.frombuffer(table.ids(text.as_py()) + end, "<u4")
+                counts.append(len(ids))
+                blocks.append(pack_bits(ids, width))
+            yield pa.StructArray.from_arrays(
+                [pa.array(counts, pa.int64()), pa.array(blocks, pa.binary())], names=["n_tokens", "bits"]
             )
 
-    return pack(ids)
+    return encode(text)
 
 
 def unpacked_column(bits: Column, count: Column, width: int) -> Column:
@@ -102,16 +112,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, vocabulary: in
     """
     spark = docs.sparkSession
     splits = range_splits(docs, "doc_id", int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ids = encode_bpe(F.col("text"), tokenizer_path, end_id)
+    block = encode_packed(F.col("text"), tokenizer_path, end_id, id_width(vocabulary))
     (
-        docs.select("doc_id", F.xxhash64("text").alias("tie"), ids.alias("ids"))
-        .select(
-            range_part("doc_id", splits).alias("shard"),
-            "doc_id",
-            "tie",
-            (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-            packed_column(F.col("ids"), id_width(vocabulary)).alias("bits"),
-        )
+        docs.select("doc_id", F.xxhash64("text").alias("tie"), block.alias("block"))
+        .select(range_part("doc_id", splits).alias("shard"), "doc_id", "tie", "block.*")
         .repartition("shard")
         .sortWithinPartitions("shard", "doc_id", "tie")
         .write.partitionBy("shard")

@@ -50,10 +50,10 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(model_path)
         for arrays in batches:
-            yield pa.array(
-                (None if row.as_py() is None else model.decode(row.as_py()) for row in arrays),
-                pa.string(),
-            )
+            ends, values = arrays.offsets.to_pylist(), arrays.values.to_numpy(zero_copy_only=False)
+            texts = (model.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:]))
+            known = arrays.is_valid().to_pylist()
+            yield pa.array((t if k else None for t, k in zip(texts, known)), pa.string())
 
     return decode(ids)
 

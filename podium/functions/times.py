@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A bare time of day: 1-2 digit hour, minute and optional second.
-TIME_OF_DAY = r"^(\d{1,2}):(\d{1,2})(?::(\d{1,2}))?$"
+TIME_OF_DAY = r"^(\d{1,2}):(\d{1,2})(?::(\d{1,2}))?\z"
 # A full timestamp written as yyyy-MM-dd H:m[:s].
-FULL_STAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?$"
+FULL_STAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?\z"
 
 
 def _c(col: str | Column) -> Column:

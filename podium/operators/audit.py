@@ -54,11 +54,6 @@ def restamp_audit(df: DataFrame, ctx: RunContext) -> DataFrame:
     )
 
 
-def tag_source(df: DataFrame, name: str, value: str) -> DataFrame:
-    """Add a constant column, e.g. the attendee type of a feed."""
-    return df.withColumn(name, F.lit(value))
-
-
 def processed_flag(col: str = "is_processed") -> Column:
     """The processed flag read as a boolean; strings 'true'/'false' are accepted.
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.operators.joins import BROADCAST_MAX_ROWS
 from podium.operators.keys import materialise
 
 
@@ -134,7 +133,6 @@ def coattendance_pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    small = n <= BROADCAST_MAX_ROWS
     base = (1.0 - damping) / n
     by_member = Window.partitionBy("member")
 
@@ -147,8 +145,7 @@ def coattendance_pagerank(
         x = nodes.join(rank, "node").select(
             "node", F.when(F.col("out_w") > 0, F.col("rank") / F.col("out_w")).otherwise(0.0).alias("x")
         )
-        xs = F.broadcast(x) if small else x
-        rows = inc.join(xs, "node").withColumn("xsum", F.sum("x").over(by_member))
+        rows = inc.join(x, "node").withColumn("xsum", F.sum("x").over(by_member))
         y = rows.groupBy("node").agg(F.sum(F.col("xsum") - F.col("x")).alias("y"))
         return nodes.join(y, "node", "left").select(
             "node",

@@ -72,30 +72,6 @@ def number_rows(
     return index_rows(df.orderBy(*order), name, start)
 
 
-def assign_new_ids(
-    keys: DataFrame,
-    existing: DataFrame | None,
-    key_cols: Sequence[str],
-    id_col: str,
-    order: Sequence[str | Column] | None = None,
-) -> DataFrame:
-    """Give keys missing from ``existing`` ids after its highest id.
-
-    ``keys`` holds distinct keys (plus any ordering columns); ``existing`` holds
-    ``key_cols`` and ``id_col``. Existing ids are kept; new keys are numbered
-    ``max + 1, max + 2, ...`` in ``order`` (default: the key columns).
-    """
-    order = list(order or key_cols)
-    if existing is None:
-        return number_rows(keys, order, id_col, 1)
-    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m"))
-    fresh = keys.join(existing.select(*key_cols), list(key_cols), "left_anti")
-    start = top.scalar() + F.lit(1)
-    numbered = number_rows(fresh, order, id_col, start)
-    old = keys.join(existing.select(*key_cols, id_col), list(key_cols), "inner")
-    return old.unionByName(numbered)
-
-
 # Buckets of the hash-partitioned numbering; each bucket is numbered by one task,
 # so this bounds neither correctness nor scale, only how the work is split.
 ID_BUCKETS = 512

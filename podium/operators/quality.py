@@ -71,25 +71,3 @@ def validate_checkpoint(suites: dict[str, tuple[DataFrame, Sequence[Rule]]]) ->
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
-
-
-def overall_success(report: DataFrame) -> bool:
-    """True when every rule of a report succeeded (one value to the driver)."""
-    return bool(report.agg(F.coalesce(F.bool_and("success"), F.lit(True))).first()[0])
-
-
-def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys that are NULL in some part or occur more than once, with their counts."""
-    null_part = F.lit(False)
-    for k in keys:
-        null_part = null_part | F.col(k).isNull()
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    return per_key.where(null_part | (F.col("rows") > 1))
-
-
-def check_foreign_key(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Child rows whose (non-NULL) key has no parent row."""
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    return child.where(present).join(parent.select(*keys).distinct(), list(keys), "left_anti")

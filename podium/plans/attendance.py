@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from podium.functions.text import norm_lower, session_key
 from podium.functions.times import TIME_SECONDS_SQL, time_of_day_minutes
-from podium.operators.joins import broadcast_if_small
 from podium.plans import common
 from podium.schemas import INPERSON, VIRTUAL
 from podium.sources.inputs import Inputs
@@ -56,7 +55,7 @@ def monthly_attendance(spark: SparkSession, root: str) -> DataFrame:
     """
     inp = Inputs(spark, root)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
-    months = broadcast_if_small(
+    months = (
         batch_first_arrival(inp.landing).select("batch_id", F.trunc(day, "month").alias("month"))
     )
     rows = common.attendees(inp, "registration_no").join(months, "batch_id")

@@ -53,6 +53,7 @@ ID_COLUMNS = {
 
 BATCH_LEDGER_SCHEMA = StructType(
     [
+        StructField("layer", StringType()),
         StructField("batch_id", LongType()),
         StructField("run_id", StringType()),
         StructField("snapshot", LongType()),
@@ -88,18 +89,16 @@ class Warehouse:
         return None if schema is None else self.spark.createDataFrame([], schema)
 
     # ------------------------------------------------------------ ledger
-    def completed(self) -> DataFrame:
-        led = self.read("ledger", "batches")
-        if led is None:
-            return self.spark.createDataFrame([], BATCH_LEDGER_SCHEMA)
-        return led
+    def completed(self, layer: str) -> DataFrame:
+        """Ledger rows of the batches that ``layer`` holds in full."""
+        return self.read("ledger", "batches", schema=BATCH_LEDGER_SCHEMA).where(F.col("layer") == layer)
 
-    def completed_batches(self) -> list[int]:
-        """Batch ids already complete: one small value per batch."""
-        return sorted(r.batch_id for r in self.completed().select("batch_id").distinct().collect())
+    def completed_batches(self, layer: str) -> list[int]:
+        """Ids of the batches that ``layer`` holds in full: one small value per batch."""
+        return sorted(r.batch_id for r in self.completed(layer).select("batch_id").distinct().collect())
 
     def current_snapshot(self) -> int | None:
-        row = self.completed().agg(F.max("snapshot").alias("s")).first()
+        row = self.completed("trusted").agg(F.max("snapshot").alias("s")).first()
         return None if row is None else row.s
 
     def layer(
@@ -144,8 +143,9 @@ class IncrementalLoad:
         files = admitted_files(self.inputs.landing)
         return sorted(r.batch_id for r in files.select("batch_id").distinct().collect())
 
-    def pending(self, limit: int | None = None) -> list[int]:
-        done = set(self.wh.completed_batches())
+    def pending(self, layer: str, limit: int | None = None) -> list[int]:
+        """Admitted batches that ``layer`` does not hold yet, at most the first ``limit``."""
+        done = set(self.wh.completed_batches(layer))
         todo = [b for b in self.admitted_batches() if b not in done]
         return todo[:limit] if limit else todo
 
@@ -153,7 +153,7 @@ class IncrementalLoad:
     def load_raw(self, batches: list[int]) -> None:
         """Append feed rows of ``batches`` to the raw tables, once per batch."""
         for feed in FEEDS:
-            rows = admitted_rows(self.inputs.landing, self.inputs.feed(feed), bound=self.inputs.listing_rows)
+            rows = admitted_rows(self.inputs.landing, self.inputs.feed(feed))
             rows = rows.where(F.col("batch_id").isin(batches)).select(*feed.columns, FILE_NAME, "batch_id")
             overwrite_partitions(add_audit(rows, self.ctx), self.wh.path("raw", feed.raw_table), "batch_id")
         listing = self.inputs.landing.where(F.col("batch_id").isin(batches))
@@ -167,7 +167,7 @@ class IncrementalLoad:
 
     def refine(self, batches: list[int]) -> None:
         """Type the raw rows of ``batches`` into the refined tables and rejects."""
-        done = self.wh.completed_batches()
+        done = self.wh.completed_batches("refined")
         events, ev_bad = refined_ops.refine_events(self._raw(EVENT, batches))
         sessions, se_bad = refined_ops.refine_sessions(self._raw(SESSION, batches))
         earlier = self.wh.layer("refined", "refined_session", done, self.schemas[("refined", "refined_session")])
@@ -231,8 +231,9 @@ class IncrementalLoad:
             if i == 0:
                 self.stop("trusted", snap)
 
-    def complete(self, batches: list[int]) -> None:
-        rows = [(b, self.run_id, max(batches), self.ctx.user, self.ctx.run_ts) for b in batches]
+    def complete(self, layer: str, batches: list[int]) -> None:
+        """Record that ``layer`` holds ``batches``; written after the layer's tables."""
+        rows = [(layer, b, self.run_id, max(batches), self.ctx.user, self.ctx.run_ts) for b in batches]
         self.spark.createDataFrame(rows, BATCH_LEDGER_SCHEMA).write.mode("append").parquet(
             self.wh.path("ledger", "batches")
         )
@@ -240,24 +241,32 @@ class IncrementalLoad:
     # ------------------------------------------------------------ runs
     def run(self, batches_per_run: int | None = None) -> list[int]:
         """Load pending admitted batches (all, or the first ``batches_per_run``)."""
-        batches = self.pending(batches_per_run)
+        batches = self.pending("trusted", batches_per_run)
         if not batches:
             return []
-        self.load_raw(batches)
+        self.run_layer("raw", batches)
         self.stop("raw", max(batches))
-        self.refine(batches)
+        self.run_layer("refined", batches)
         self.stop("refined", max(batches))
         self.build_trusted(batches)
-        self.complete(batches)
+        self.complete("trusted", batches)
         return batches
 
+    def run_layer(self, layer: str, batches: list[int]) -> None:
+        """Bring those of ``batches`` into the raw or refined layer that it lacks."""
+        done = set(self.wh.completed_batches(layer))
+        new = [b for b in batches if b not in done]
+        if new:
+            (self.load_raw if layer == "raw" else self.refine)(new)
+            self.complete(layer, new)
+
     def run_until_done(self, batches_per_run: int | None = None) -> None:
         while self.run(batches_per_run):
             pass
 
     # ------------------------------------------------------------ reports
     def raw_counts(self) -> DataFrame:
-        done = self.wh.completed_batches()
+        done = self.wh.completed_batches("raw")
         frames = []
         for t in RAW_TABLES:
             df = self.wh.layer("raw", t, done, self.schemas[("raw", t)])
@@ -267,7 +276,7 @@ class IncrementalLoad:
         return _union(frames)
 
     def refined_counts(self) -> DataFrame:
-        done = self.wh.completed_batches()
+        done = self.wh.completed_batches("refined")
         frames = []
         for t in REFINED_TABLES:
             ok = self.wh.layer("refined", t, done, self.schemas[("refined", t)])
@@ -285,7 +294,8 @@ class IncrementalLoad:
         return _union(frames)
 
     def trusted_tables(self) -> dict[str, DataFrame]:
-        done = self.wh.completed_batches()
+        """The current trusted tables: the latest snapshot of each dimension."""
+        done = self.wh.completed_batches("trusted")
         snap = self.wh.current_snapshot()
         out = {}
         for name in TRUSTED_TABLES:
@@ -310,15 +320,15 @@ class IncrementalLoad:
 
     def processed_view(self, layer: str, name: str) -> DataFrame:
         """A layer table with is_processed, modified_user and modified_date derived
-        from the batch ledger: rows of completed batches are processed."""
+        from the batch ledger: rows are processed once the next layer holds their batch."""
         df = self.wh.read(layer, name)
-        led = self.wh.completed().select(
+        led = self.wh.completed({"raw": "refined", "refined": "trusted"}[layer]).select(
             "batch_id",
             F.lit(True).alias("__done"),
             F.col("completed_by").alias("__by"),
             F.to_date("completed_at").alias("__on"),
         ).dropDuplicates(["batch_id"])
-        j = df.join(F.broadcast(led), "batch_id", "left")
+        j = df.join(led, "batch_id", "left")
         done = F.coalesce("__done", F.lit(False))
         return j.withColumns(
             {
@@ -347,21 +357,16 @@ def load_raw_feeds(spark: SparkSession, root: str, warehouse: str | None = None)
     Loading twice changes nothing: the second run finds every batch complete.
     """
     load = IncrementalLoad(spark, root, warehouse or _fresh_warehouse(spark, "raw"), _context())
-    batches = load.pending()
-    if batches:
-        load.load_raw(batches)
-        load.complete(batches)
+    load.run_layer("raw", load.pending("raw"))
     return load.raw_counts()
 
 
 def refine_raw_feeds(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Type raw rows into the refined tables; accepted and rejected rows per batch."""
     load = IncrementalLoad(spark, root, warehouse or _fresh_warehouse(spark, "refined"), _context())
-    batches = load.pending()
-    if batches:
-        load.load_raw(batches)
-        load.refine(batches)
-        load.complete(batches)
+    batches = load.pending("refined")
+    load.run_layer("raw", batches)
+    load.run_layer("refined", batches)
     return load.refined_counts()
 
 
@@ -383,7 +388,7 @@ def resume_after_stop(spark: SparkSession, root: str, warehouse: str | None = No
     """
     wh = warehouse or _fresh_warehouse(spark, "resume")
     first = IncrementalLoad(spark, root, wh, _context())
-    batches = first.pending()
+    batches = first.pending("trusted")
     if len(batches) > 1:
         first.run(len(batches) - 1)
 
@@ -398,10 +403,3 @@ def resume_after_stop(spark: SparkSession, root: str, warehouse: str | None = No
     resumed = IncrementalLoad(spark, root, wh, _context())
     resumed.run_until_done()
     return resumed.layer_counts()
-
-
-def build_warehouse(spark: SparkSession, root: str, warehouse: str | None = None) -> IncrementalLoad:
-    """Run a complete load and return it, for publishing and quality checks."""
-    load = IncrementalLoad(spark, root, warehouse or _fresh_warehouse(spark, "model"), _context())
-    load.run_until_done()
-    return load

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.functions.text import collapse_blanks, session_key
-from podium.operators.joins import broadcast_if_small
 from podium.plans import common
 from podium.schemas import TARGET_RATING
 from podium.sources.inputs import Inputs
@@ -200,7 +199,6 @@ def late_answers(spark: SparkSession, root: str) -> DataFrame:
     arrival = batch_first_arrival(inp.landing).select(
         "batch_id", F.struct("arrived_at", "batch_id").alias("order")
     )
-    arrival = broadcast_if_small(arrival)
     home = (
         common.sessions(inp)
         .where(F.col("session_title").isNotNull())

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from podium.context import RunContext
-from podium.operators.keys import checkpoint_dir
+from podium.operators.keys import checkpoint_dir, materialise
 from podium.operators.quality import expect_in_set, expect_not_null, validate_checkpoint
 from podium.plans import trusted
-from podium.plans.loads import Warehouse
+from podium.plans.loads import IncrementalLoad
 from podium.plans.layers import layer_schemas
 from podium.schemas import ALLOWED_COUNTRIES, FILE_NAME
 
@@ -58,54 +58,50 @@ def _scratch(spark: SparkSession, name: str) -> str:
 def run_quality_checkpoint(spark: SparkSession, root: str, results: str | None = None) -> DataFrame:
     """Run the thirteen expectations on the trusted dimensions and store the results.
 
-    The caller may gate publishing on ``operators.quality.overall_success``.
+    Returns this run's rows; ``results`` keeps those of all runs with their time.
     """
     model = trusted.model(spark, root)
-    report = quality_report({n: model.table(n) for n in SUITES})
+    report = materialise(quality_report({n: model.table(n) for n in SUITES}))
     path = results or _scratch(spark, "quality-results")
-    store_results(report, path, RunContext("etl", dt.date.today()))
-    return spark.read.parquet(path).drop("run_at")
+    store_results(report, path, RunContext.now())
+    return report
 
 
-def publish(wh: Warehouse, layer: str, target: str, fmt: str = "parquet", options: dict | None = None) -> list[str]:
-    """Overwrite a published copy of every table of a warehouse layer.
+def publish(tables: dict[str, DataFrame], target: str, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Overwrite the published copy of every given table.
 
-    Tables are listed from the layer folder; each copy is replaced in full (for a
-    JDBC target pass ``fmt="jdbc"`` and connection options, with ``dbtable`` set
-    per table).
+    For a JDBC target pass ``fmt="jdbc"`` and connection options; ``dbtable`` is set
+    per table.
     """
-    jvm = wh.spark.sparkContext._jvm
-    conf = wh.spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(wh.path(layer))
-    names = sorted(st.getPath().getName() for st in base.getFileSystem(conf).listStatus(base) if st.isDirectory())
-    for name in names:
-        df = wh.spark.read.parquet(wh.path(layer, name))
+    for name, df in tables.items():
         w = df.write.format(fmt).mode("overwrite").options(**(options or {}))
         if fmt == "jdbc":
             w.option("dbtable", name).save()
         else:
             w.save(f"{target.rstrip('/')}/{name}")
-    return names
 
 
-def publish_trusted_tables(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Build the trusted tables, publish every one of them, read back the copies."""
-    wh = Warehouse(spark, warehouse or _scratch(spark, "publish"))
-    model = trusted.model(spark, root)
-    for name in trusted.TRUSTED_TABLES:
-        model.table(name).write.mode("overwrite").parquet(wh.path("trusted", name))
-    target = wh.path("published")
-    names = publish(wh, "trusted", target)
-    publish(wh, "trusted", target)  # publishing again replaces, never appends
-    frames = [
+def publish_trusted_tables(
+    spark: SparkSession, root: str, warehouse: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Publish the current rows of every trusted table; rows per published copy.
+
+    The tables are those of ``warehouse``, which is only read, or else built from the
+    feeds. ``target`` is the folder of the copies.
+    """
+    if warehouse:
+        tables = IncrementalLoad(spark, root, warehouse).trusted_tables()
+    else:
+        model = trusted.model(spark, root)
+        tables = {name: model.table(name) for name in trusted.TRUSTED_TABLES}
+    target = target or _scratch(spark, "published")
+    publish(tables, target)
+    counts = [
         spark.read.parquet(f"{target}/{n}").agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(n).alias("table_name"), "row_count")
-        for n in names
+        for n in sorted(tables)
     ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 # Comments attached to the columns of created tables.

@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.functions.times import stamp_on_date
-from podium.operators.joins import broadcast_if_small
 from podium.operators.keys import materialise
 from podium.operators.merge import merge_dimension
 from podium.plans import refined as refined_ops
@@ -99,7 +98,7 @@ def _keep(df: DataFrame) -> DataFrame:
 
 
 def _as_int(c: Column) -> Column:
-    return F.when(c.rlike(WHOLE_NUMBER), c.cast("long")).cast("int")
+    return F.when(c.rlike(WHOLE_NUMBER), c.try_cast("int"))
 
 
 class TrustedModel:
@@ -242,9 +241,9 @@ class TrustedModel:
         res = self.resolve_titles(r.where(F.col("title").isNotNull()).select("title", "batch_id"))
         # One row per (title, batch): broadcast when its size allows, so a title
         # carrying a large share of all rows never concentrates in one shuffle task.
-        res = broadcast_if_small(res.withColumnRenamed("event_id", "session_event_id"))
+        res = res.withColumnRenamed("event_id", "session_event_id")
         r = r.join(res, ["title", "batch_id"], "left")
-        r = r.join(broadcast_if_small(self.only_event), "batch_id", "left")
+        r = r.join(self.only_event, "batch_id", "left")
         r = r.withColumn("event_id", F.coalesce("session_event_id", "only_event_id"))
         return _keep(r.where(F.col("event_id").isNotNull()).drop("only_event_id"))
 
@@ -311,8 +310,8 @@ class TrustedModel:
         """Refined poll rows with question_id and their resolved session."""
         p = self.new.polls.withColumn("title", F.lower("session_title"))
         qid = self.question_dim.select("question_id", F.col("question_text").alias("poll_question"))
-        p = p.join(broadcast_if_small(qid), "poll_question")
-        res = broadcast_if_small(self.resolve_titles(p.select("title", "batch_id")))
+        p = p.join(qid, "poll_question")
+        res = self.resolve_titles(p.select("title", "batch_id"))
         return p.drop("session_title").join(res, ["title", "batch_id"])
 
     @cached_property
@@ -421,7 +420,7 @@ def registrant_event_pairs(registrants: DataFrame, events: DataFrame) -> DataFra
         F.lower("last_name").alias("last_name"),
     ).distinct()
     evs = events.select("batch_id", F.lower("event_name").alias("event_name")).distinct()
-    return people.join(broadcast_if_small(evs), "batch_id", "left")
+    return people.join(evs, "batch_id", "left")
 
 
 # ---------------------------------------------------------------- jobs

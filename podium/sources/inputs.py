@@ -35,11 +35,6 @@ class Inputs:
     def landing(self) -> DataFrame:
         return self.table("landing_file")
 
-    @cached_property
-    def listing_rows(self) -> int:
-        """Rows of the landing listing: an upper bound of any file list derived from it."""
-        return self.landing.count()
-
     @property
     def events(self) -> DataFrame:
         return self.feed(EVENT)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from podium.schemas import FEEDS, FILE_NAME, Feed
 
 FEED_NAMES = sorted(f.name for f in FEEDS)
@@ -140,29 +139,22 @@ def file_batches(landing: DataFrame) -> DataFrame:
     return listing(landing).select(F.col("file_path").alias(FILE_NAME), "batch_id")
 
 
-def with_batch(rows: DataFrame, files: DataFrame, bound: int | None = None) -> DataFrame:
+def with_batch(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Attach batch_id to feed rows through their file_name (inner join).
 
-    ``files`` has one row per file, so rows are never multiplied. The file list is
-    tiny next to the rows it labels and is broadcast after a size check: ``bound``
-    is a known upper limit of its rows (the listing it came from), else it is
-    counted.
+    ``files`` has one row per file, so rows are never multiplied.
     """
-    if bound is not None:
-        small = F.broadcast(files) if bound <= BROADCAST_MAX_ROWS else files
-        return rows.join(small, FILE_NAME, "inner")
-    return rows.join(broadcast_if_small(files), FILE_NAME, "inner")
+    return rows.join(files, FILE_NAME, "inner")
 
 
-def admitted_rows(landing: DataFrame, rows: DataFrame, bound: int | None = None) -> DataFrame:
+def admitted_rows(landing: DataFrame, rows: DataFrame) -> DataFrame:
     """Feed rows of admitted batches, with their batch_id."""
-    files = admitted_files(landing).select(F.col("file_path").alias(FILE_NAME), "batch_id")
-    return with_batch(rows, files, bound=landing.count() if bound is None else bound)
+    return with_batch(rows, admitted_files(landing).select(F.col("file_path").alias(FILE_NAME), "batch_id"))
 
 
 def admitted_feed(inputs, feed: Feed) -> DataFrame:
     """Rows of one feed table restricted to admitted batches, with batch_id."""
-    return admitted_rows(inputs.landing, inputs.feed(feed), bound=inputs.listing_rows)
+    return admitted_rows(inputs.landing, inputs.feed(feed))
 
 
 def batch_first_arrival(landing: DataFrame) -> DataFrame:

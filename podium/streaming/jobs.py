@@ -25,9 +25,8 @@ def _run(query, until_done: bool = True) -> None:
         query.awaitTermination()
 
 
-def _admitted(spark: SparkSession, landing: DataFrame) -> DataFrame:
-    files = admitted_files(landing).select(F.col("file_path").alias("file_name"), "batch_id")
-    return F.broadcast(files) if landing.count() <= 1_000_000 else files
+def _admitted(landing: DataFrame) -> DataFrame:
+    return admitted_files(landing).select(F.col("file_path").alias("file_name"), "batch_id")
 
 
 # ---------------------------------------------------------------- poll counts
@@ -35,7 +34,7 @@ def _admitted(spark: SparkSession, landing: DataFrame) -> DataFrame:
 
 def poll_counts_stream(polls: DataFrame, landing: DataFrame) -> DataFrame:
     """Running answers and last batch per (question, session key) of a poll stream."""
-    rows = polls.join(_admitted(polls.sparkSession, landing), "file_name")
+    rows = polls.join(_admitted(landing), "file_name")
     rows = rows.where(F.col("poll_question").isNotNull() & F.col("session_title").isNotNull())
     return rows.groupBy("poll_question", session_key().alias("session_key")).agg(
         F.count(F.lit(1)).alias("answers"), F.max("batch_id").alias("last_batch_id")
@@ -64,7 +63,7 @@ def run_poll_counts(polls: DataFrame, landing: DataFrame, output: str, checkpoin
 
 def viewer_deltas_stream(virtual: DataFrame, landing: DataFrame) -> DataFrame:
     """Per session key and second of day: net viewers joining (+1 in, -1 out)."""
-    rows = virtual.join(_admitted(virtual.sparkSession, landing), "file_name")
+    rows = virtual.join(_admitted(landing), "file_name")
     rows = rows.select(
         session_key().alias("session_key"),
         time_of_day_seconds("login_time").alias("t_in"),
@@ -135,8 +134,8 @@ def rating_windows_stream(
     older than the latest session seen minus ``delay`` arrive too late: their
     window is already final and they are dropped.
     """
-    rows = polls.join(_admitted(polls.sparkSession, landing), "file_name").where(common.is_rating_answer())
-    rows = rows.select(session_key().alias("session_key")).join(F.broadcast(session_dates), "session_key")
+    rows = polls.join(_admitted(landing), "file_name").where(common.is_rating_answer())
+    rows = rows.select(session_key().alias("session_key")).join(session_dates, "session_key")
     return (
         rows.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", width).alias("w"), "session_key")
@@ -197,7 +196,7 @@ def run_raw_ingest(
         overwrite_partitions(batch.withColumn("epoch", F.lit(epoch)), wh.path("ledger", "arrived"), "epoch")
         arrived = spark.read.parquet(wh.path("ledger", "arrived")).drop("epoch")
         ready = [r.batch_id for r in complete_batches(arrived).collect()]
-        done = set(wh.completed_batches())
+        done = set(wh.completed_batches("raw"))
         new = [b for b in ready if b not in done]
         order = (
             arrived.where(F.col("batch_id").isin(new))
@@ -211,7 +210,7 @@ def run_raw_ingest(
             load.load_raw([b])
             if on_batches:
                 on_batches([b])
-            load.complete([b])
+            load.complete("raw", [b])
 
     q = (
         arrivals.writeStream.foreachBatch(step)

@@ -3,7 +3,7 @@
 import uuid
 
 from podium.operators.keys import checkpoint_dir
-from podium.plans import loads, trusted
+from podium.plans import loads, publish, trusted
 
 
 def _wh(spark):
@@ -31,3 +31,38 @@ def test_refined_rows_plus_rejects_equal_raw_rows(spark, small):
     for r in ref:
         expected = sum(raw.get((t, r.batch_id), 0) for t in pairs[r.refined_table])
         assert r.row_count + r.rejected_count == expected
+
+
+def _contents(tables: dict) -> dict:
+    """Rows of each table without surrogate ids, whose order of assignment is free."""
+    return {
+        name: sorted(map(repr, df.select(*[c for c in sorted(df.columns) if not c.endswith("_id")]).collect()))
+        for name, df in tables.items()
+    }
+
+
+def test_layers_loaded_apart_equal_one_full_load(spark, small):
+    apart, whole = _wh(spark), _wh(spark)
+    loads.load_raw_feeds(spark, small, warehouse=apart)
+    loads.refine_raw_feeds(spark, small, warehouse=apart)
+    raw = loads.IncrementalLoad(spark, small, apart).processed_view("raw", "event")
+    assert raw.where("not is_processed").count() == 0 < raw.count()
+    for wh in (apart, whole):
+        loads.incremental_batch_load(spark, small, warehouse=wh)
+    tables = loads.IncrementalLoad(spark, small, apart).trusted_tables()
+    found = _contents(tables)
+    assert all(found.values())
+    assert found == _contents(loads.IncrementalLoad(spark, small, whole).trusted_tables())
+
+    # Two snapshots of the dimensions, of which only the current one is published.
+    counts = publish.publish_trusted_tables(spark, small, warehouse=apart)
+    assert {r.table_name: r.row_count for r in counts.collect()} == {n: len(rows) for n, rows in found.items()}
+    assert _contents(loads.IncrementalLoad(spark, small, apart).trusted_tables()) == found
+
+
+def test_second_quality_run_reports_itself(spark, small):
+    results = _wh(spark)
+    for _ in range(2):
+        report = publish.run_quality_checkpoint(spark, small, results=results)
+        assert report.count() == sum(map(len, publish.SUITES.values()))
+    assert spark.read.parquet(results).count() == 2 * report.count()

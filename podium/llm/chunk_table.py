@@ -16,7 +16,7 @@ from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
-TABLE_CHUNKS = 600_000
+TABLE_CHUNKS = 300_000
 
 MARK = "▁"
 _RUN_AND_WORD = re.compile(" +[^ ]*")

@@ -28,9 +28,12 @@ def encode_pieces(text: Column, model_path: str, end_id: int = END_ID) -> Column
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table, end = piece_table(model_path), pack_ids([end_id])
         for texts in batches:
-            packed = [table.ids(text.as_py()) + end for text in texts]
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            values = np.frombuffer(b"".join(packed), dtype="<i4")
+            packed, ends = bytearray(), [0]
+            for text in texts:
+                packed += table.ids(text.as_py())
+                packed += end
+                ends.append(len(packed) // 4)
+            values = np.frombuffer(packed, dtype="<i4")
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
     return encode(text)

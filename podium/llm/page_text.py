@@ -23,10 +23,12 @@ from podium.sources.inputs import read_table
 
 RUN_WORDS = 6
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S
+    r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S
 )
 _RAW = "script style noscript template textarea svg iframe object title"
-_RAW_ELEMENT = re.compile(rf"<({_RAW.replace(' ', '|')})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_RAW_ELEMENT = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<({_RAW.replace(' ', '|')})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I
+)
 _SIDE = frozenset("nav footer aside form head menu dialog select button".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -39,6 +41,7 @@ _SIDE_MARK = re.compile(
     r"""social|sponsor\w*|subscribe)(?![a-z])""",
     re.I,
 )
+_WHOLE = frozenset("html body main article".split())  # never side parts, whatever their class says
 _ROLE_MAIN = re.compile(r"""role\s*=\s*["']?main\b""", re.I)
 
 
@@ -60,23 +63,27 @@ def page_blocks(page: str) -> list[tuple[bool, str]]:
             blocks.append((article, text))
         words.clear()
 
-    page = _RAW_ELEMENT.sub(" ", page)
+    page = _RAW_ELEMENT.sub(lambda raw: " " if raw[1] else "", page)
     for tag in _MARKUP.finditer(page):
         if not side:
             words.append(page[at : tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
-        if not name or name in _INLINE and not _SIDE_MARK.search(tag[3]):
+        marked = name not in _WHOLE and bool(_SIDE_MARK.search(tag[3] or ""))
+        if not name or name in _INLINE and not side and not marked:
             continue
         end_block()
+        last = open_elements[-1][0] if open_elements else ""
+        if not tag[1] and (last == name in ("p", "li") or last == "p" and name not in _INLINE | _VOID):
+            _, article, side = open_elements.pop()  # its end tag was left out
         if tag[1]:
             known = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
             if known is not None:
                 _, article, side = open_elements[known]
                 del open_elements[known:]
-        elif name not in _VOID and not tag[3].endswith("/") and name not in ("p", "li"):
+        elif name not in _VOID and not tag[3].endswith("/") and (marked or name not in ("p", "li")):
             open_elements.append((name, article, side))
-            side |= name in _SIDE or name == "header" and not article or bool(_SIDE_MARK.search(tag[3]))
+            side |= name in _SIDE or name == "header" and not article or marked
             article |= name in ("article", "main") or bool(_ROLE_MAIN.search(tag[3]))
     if not side:
         words.append(page[at:])

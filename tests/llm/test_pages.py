@@ -45,6 +45,13 @@ def test_article_without_side_parts():
     assert page_blocks("") == [] and page_blocks("just text") == [(False, "just text")]
 
 
+def test_small_side_parts_end_where_they_end():
+    page = """<body class="has-sidebar"><!-- <script> --><article class="post notice"><p>A <span class="ad">Buy
+    <span>now</span> this</span> b<!-- x -->c <a class="share" href="#">Share</a> d.</p><p class="notice">Cookies!
+    <p>Next<ul><li class="promo"><p>Offer</p><li>Item</ul><p class="advert">Buy<br>it</p>End</article></body>"""
+    assert page_blocks(page) == [(True, t) for t in ("A", "bc", "d.", "Next", "Item", "End")]
+
+
 def test_repeated_runs_go_where_no_article_is(spark):
     notice = "we value your privacy so please read our terms"
     rows = [(i, "http://h.example/", f"<div>{notice}</div><p>story{i} is told on page {i} alone</p>") for i in range(4)]

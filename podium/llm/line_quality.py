@@ -2,8 +2,7 @@
 
 A line found in many unrelated documents of one host is boilerplate. Such lines are removed,
 and a document with little left is rejected. Copies of one document share all their lines
-without being boilerplate, so documents are told apart by their *mark*, the smallest hash of
-their lines: copies share it, unrelated documents don't.
+without being boilerplate, so a group of copies counts as about one document.
 """
 
 from __future__ import annotations
@@ -84,35 +83,42 @@ def text_keys(host: Column, text: Column) -> list[Column]:
     return [F.xxhash64(host, text).alias("__t1"), F.xxhash64(F.lit(1), text, host).alias("__t2")]
 
 
-def common_lines(docs: DataFrame, host: str, max_documents: int) -> DataFrame:
-    """Keys of lines found in more than ``max_documents`` unrelated documents of a host.
+def texts_with_frequent_lines(docs: DataFrame, host: str, max_documents: int) -> DataFrame:
+    """Distinct texts with lines that over ``max_documents`` rows of their host hold.
 
-    Most documents with the line must not be copies of a single one. Counts are combined
-    before each shuffle, so a line that all documents share costs one row per task.
+    Returns text keys, ``lines`` (key, size) and ``weight``, the share of a document that the text
+    counts for. If most of a text's lines recur in *n* rows, it is one of about *n* copies and
+    counts for 1/*n*. Rows are combined before each shuffle, so a line that all documents share
+    costs one row per task.
     """
-    lines = docs.select(line_keys(F.col(host), F.col("text")).alias("lines"))
-    marked = lines.select(
-        F.array_min("lines.key").alias("mark"), F.explode("lines.key").alias("key")
+    lines = docs.select(*text_keys(F.col(host), F.col("text")), line_keys(F.col(host), F.col("text")).alias("lines"))
+    counts = lines.select(F.explode("lines.key").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    frequent = written(counts.where(F.col("n") > max_documents), "frequent-lines")
+    each = lines.select("__t1", "__t2", F.size("lines").alias("total"), F.explode("lines").alias("line"))
+    hits = each.select("__t1", "__t2", "total", "line.*").join(frequent, "key").groupBy("__t1", "__t2", "key").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("total").alias("total"), F.max("size").alias("size"), F.max("n").alias("n")
     )
-    by_mark = marked.groupBy("key", "mark").agg(F.count(F.lit(1)).alias("n"))
-    by_line = by_mark.groupBy("key").agg(
-        F.count(F.lit(1)).alias("documents"), F.sum("n").alias("rows"), F.max("n").alias("largest")
+    texts = hits.groupBy("__t1", "__t2").agg(
+        F.max("rows").alias("rows"), F.max("total").alias("total"),
+        F.array_sort(F.collect_list(F.struct("n", "key", "size"))).alias("lines"),
     )
-    return by_line.where(
-        (F.col("documents") > max_documents) & (2 * F.col("largest") <= F.col("rows"))
-    ).select("key")
+    rare = F.col("total") - F.size("lines")
+    middle = F.floor((F.col("total") - 1) / 2).cast("int") - rare  # of all lines by how often they occur
+    copies = F.when(middle >= 0, F.get("lines.n", middle)).otherwise(F.lit(1))
+    return texts.select("__t1", "__t2", "lines", F.least(F.lit(1.0), F.col("rows") / copies).alias("weight"))
 
 
 def removed_lines(docs: DataFrame, host: str, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """Texts that hold common lines: text keys, ``removed_chars`` and ``removed_keys``."""
-    common = written(common_lines(docs, host, max_documents), "common-lines")
-    lines = docs.select(
-        *text_keys(F.col(host), F.col("text")),
-        F.explode(line_keys(F.col(host), F.col("text"))).alias("line"),
-    ).select("__t1", "__t2", "line.key", "line.size")
-    hits = lines.join(common, "key").groupBy("__t1", "__t2", "key").agg(F.max("size").alias("size"))
+    """Texts that hold lines common to over ``max_documents`` unrelated documents of their host.
+
+    Returns text keys, ``removed_chars`` and ``removed_keys``.
+    """
+    texts = written(texts_with_frequent_lines(docs, host, max_documents), "frequent-texts")
+    lines = texts.select("__t1", "__t2", "weight", F.explode("lines").alias("line"))
+    documents = lines.groupBy("line.key").agg(F.round(F.sum("weight"), 6).alias("documents"))
+    common = written(documents.where(F.col("documents") > max_documents).select("key"), "common-lines")
     return written(
-        hits.groupBy("__t1", "__t2").agg(
+        lines.select("__t1", "__t2", "line.*").join(common, "key").groupBy("__t1", "__t2").agg(
             F.sum("size").alias("removed_chars"), F.collect_list("key").alias("removed_keys")
         ),
         "removed-lines",

@@ -48,3 +48,23 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert found[302].quality.kept
     assert found[300].left is None and found[300].quality.base_failed
     assert judge_documents(docs.limit(0)).count() == 0
+
+
+def test_common_lines_are_found_on_every_host(spark):
+    """Whatever a line hashes to, and however many of them a page has; near copies stay whole."""
+    rng = random.Random(4)
+    rows, own = [], {}
+    for host in range(30):
+        notices = [words(rng, 6) for _ in range(4)]
+        for _ in range(25):
+            own[len(rows)] = "\n".join(words(rng, 15) for _ in range(5))
+            rows.append((len(rows), f"host{host}", "\n".join([*notices, own[len(rows)]])))
+    copied = [words(rng, 15) for _ in range(6)]
+    for i in range(90):
+        own[len(rows)] = "\n".join([*copied[: i % 6], words(rng, 15), *copied[i % 6 + 1 :]])
+        rows.append((len(rows), "host0", own[len(rows)]))
+    judged = judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    left = without_lines(F.col("source"), F.col("text"), F.col("quality.removed_keys"))
+    found = judged.select("doc_id", "quality.kept", left.alias("left")).collect()
+    assert all(r.kept for r in found)
+    assert {r.doc_id: r.left for r in found} == own

@@ -218,10 +218,11 @@ def approx_distinct_registrants(
 
     A HyperLogLog++ sketch per session (relative standard deviation ``rsd``) gives
     the estimate in one partially aggregated pass. Sessions whose estimate is at
-    most ``exact_below`` are recounted exactly, so small counts carry no error.
+    most ``exact_below`` are recounted exactly, so small counts carry no error. A
+    session whose rows all lack a registration number has none.
     """
     a = common.attendees(Inputs(spark, root), "registration_no", "session_title").where(
-        F.col("registration_no").isNotNull() & F.col("session_title").isNotNull()
+        F.col("session_title").isNotNull()
     )
     pairs = a.select(session_key().alias("session_key"), "registration_no")
     est = pairs.groupBy("session_key").agg(
@@ -232,7 +233,7 @@ def approx_distinct_registrants(
         pairs.join(small, "session_key", "left_semi")
         .distinct()
         .groupBy("session_key")
-        .agg(F.count(F.lit(1)).alias("exact"))
+        .agg(F.count("registration_no").alias("exact"))
     )
     return est.join(exact, "session_key", "left").select(
         "session_key", F.coalesce("exact", "est").cast("double").alias("registrants_estimate")

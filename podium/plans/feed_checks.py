@@ -91,7 +91,8 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per feed table and column: rows, NULLs, blank strings and distinct values.
 
     Each table is unpivoted to (column, value) and grouped once, so all columns are
-    profiled in a single pass instead of one distinct aggregate per column.
+    profiled in a single pass instead of one distinct aggregate per column. Columns of
+    an empty table are reported with zeros.
     """
     inp = Inputs(spark, root)
     out = []
@@ -116,7 +117,9 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
                 "distinct_count",
             )
         )
-    return _union(out)
+    columns = [(feed.table, name) for feed in FEEDS for name in [*feed.columns, FILE_NAME]]
+    every = spark.createDataFrame(columns, "table_name string, column_name string")
+    return every.join(_union(out), ["table_name", "column_name"], "left").na.fill(0)
 
 
 def _profile_sql(feed) -> str:

@@ -14,7 +14,7 @@ from podium.functions.text import collapse_blanks, session_key
 from podium.plans import common
 from podium.schemas import TARGET_RATING
 from podium.sources.inputs import Inputs
-from podium.sources.landing import admitted_sql, batch_first_arrival
+from podium.sources.landing import admitted_rows, admitted_sql, batch_first_arrival
 
 _POLLS = admitted_sql(("feed_poll", "polls"))
 
@@ -96,16 +96,16 @@ GROUP BY 1"""
 def rating_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Rating answers rolled up by event and session, with subtotals and total.
 
-    Answers are first reduced to one row per (event, session); the rollup then
-    runs over that small aggregate instead of expanding every answer three times.
+    Answers are first reduced to one row per session, so a popular session costs the
+    join one row, and the rollup doesn't expand every answer three times.
     """
     inp = Inputs(spark, root)
     mapping = common.session_events(inp)
     per_session = (
         common.rating_answers(inp)
-        .join(mapping, "session_key")
-        .groupBy("event_name", "session_key")
+        .groupBy("session_key")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+        .join(mapping, "session_key")
     )
     rolled = per_session.rollup("event_name", "session_key").agg(
         F.sum("n").alias("answers"),
@@ -183,10 +183,15 @@ def approx_heavy_sessions(spark: SparkSession, root: str, share: float = 0.01) -
 def sampled_answer_audit(
     spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20240701
 ) -> DataFrame:
-    """A Bernoulli sample of admitted poll answers; the same seed gives the same rows."""
-    return common.polls(Inputs(spark, root)).sample(
-        withReplacement=False, fraction=fraction, seed=seed
-    )
+    """A Bernoulli sample of admitted poll answers; the same seed gives the same rows.
+
+    A hash of the seed and of the row's place in its table file decides, so the sample
+    doesn't depend on how the scan is split.
+    """
+    inp = Inputs(spark, root)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    drawn = F.shiftrightunsigned(draw, 11) < F.lit(int(fraction * 2**53))
+    return admitted_rows(inp.landing, inp.polls.where(drawn))
 
 
 def late_answers(spark: SparkSession, root: str) -> DataFrame:
@@ -209,13 +214,13 @@ def late_answers(spark: SparkSession, root: str) -> DataFrame:
     answers = (
         common.polls(inp)
         .where(F.col("session_title").isNotNull())
-        .select(session_key().alias("session_key"), "batch_id")
+        .groupBy(session_key().alias("session_key"), "batch_id")
+        .agg(F.count(F.lit(1)).alias("n"))
         .join(arrival, "batch_id")
     )
     late = answers.join(home, "session_key").where(F.col("order") > F.col("home"))
     return late.groupBy("session_key").agg(
-        F.count(F.lit(1)).alias("late_answers"),
-        F.count_distinct("batch_id").alias("batches"),
+        F.sum("n").alias("late_answers"), F.count(F.lit(1)).alias("batches")
     )
 
 
@@ -240,10 +245,9 @@ def poll_session_orphans(spark: SparkSession, root: str) -> DataFrame:
     known = common.sessions(inp).select(session_key().alias("session_key")).distinct()
     p = common.polls(inp).where(F.col("session_title").isNotNull())
     return (
-        p.select(session_key().alias("session_key"))
-        .join(known, "session_key", "left_anti")
-        .groupBy("session_key")
+        p.groupBy(session_key().alias("session_key"))
         .agg(F.count(F.lit(1)).alias("answers"))
+        .join(known, "session_key", "left_anti")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.functions.dates import PARSE_DATE_SQL, parse_feed_date
@@ -119,3 +119,35 @@ b AS (SELECT spk.*, t.st, t.en FROM spk JOIN timing t USING (title, session_date
 SELECT x.speaker, x.session_date, x.title AS session_a, y.title AS session_b
 FROM b x JOIN b y ON x.speaker = y.speaker AND x.session_date = y.session_date
   AND x.title < y.title AND x.st < y.en AND y.st < x.en"""
+
+
+def speaker_rating_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Speakers ranked by the mean rating over all answers on sessions they presented.
+
+    Answers are summed per session before they meet the speakers. The rank counts the
+    speakers of each distinct mean first, so the ordered window sees one row per mean.
+    """
+    inp = Inputs(spark, root)
+    ratings = common.rating_answers(inp).groupBy("session_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
+    )
+    presented = speaker_rows(common.sessions(inp)).select("speaker", session_key().alias("session_key")).distinct()
+    speakers = presented.join(ratings, "session_key").groupBy("speaker").agg(
+        (F.sum("total") / F.sum("n")).alias("mean_rating"), F.sum("n").alias("answers"),
+        F.count(F.lit(1)).alias("sessions"),
+    )
+    higher = Window.orderBy(F.desc("mean_rating")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = speakers.groupBy("mean_rating").agg(F.count(F.lit(1)).alias("n")).select(
+        "mean_rating", (F.coalesce(F.sum("n").over(higher), F.lit(0)) + 1).alias("rank")
+    )
+    return speakers.join(ranks, "mean_rating").select("speaker", "rank", "mean_rating", "answers", "sessions")
+
+
+SPEAKER_RATING_LEADERBOARD_SQL = admitted_sql(("feed_session", "sessions"), ("feed_poll", "polls")) + f""",
+{_SPEAKER_ROWS_SQL},
+presented AS (SELECT DISTINCT speaker, lower(trim(session_title)) AS session_key FROM spk),
+rated AS (SELECT lower(trim(session_title)) AS session_key, CAST(poll_option AS INTEGER) AS rating
+          FROM polls WHERE {common.RATING_ANSWER_SQL})
+SELECT speaker, rank() OVER (ORDER BY avg(rating) DESC) AS rank, avg(rating) AS mean_rating,
+       count(*) AS answers, count(DISTINCT session_key) AS sessions
+FROM presented JOIN rated USING (session_key) GROUP BY speaker"""

@@ -59,6 +59,7 @@ TRUSTED_TABLES = (
     "satisfaction_rating", "event_attendee_fact", "attendee_session_fact",
 )
 DIMENSIONS = TRUSTED_TABLES[:4]
+FUNNEL_STAGES = ("registrants", "attendees", "poll_respondents", "rating_respondents")
 
 # A poll option read as a whole integer ('4.5', letters and NULL read as NULL).
 WHOLE_NUMBER = r"^[+-]?\d+$"
@@ -155,7 +156,13 @@ class TrustedModel:
         s = s.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
         need = s.select("event_name", "session_date", "batch_id").distinct()
         cand = self.event_dim.select("event_id", "event_name", "start_date", "end_date", "first_batch_id")
-        j = need.join(cand, "event_name").where(F.col("first_batch_id") <= F.col("batch_id"))
+        known = F.col("first_batch_id") <= F.col("batch_id")
+        if self.prior is not None:
+            # Events of earlier loads are known, also to a batch with a lower id that comes late.
+            loaded = self.prior.event_dim.select("event_id", F.lit(True).alias("loaded"))
+            cand = cand.join(loaded, "event_id", "left")
+            known |= F.col("loaded")
+        j = need.join(cand, "event_name").where(known)
         best = F.when(
             F.col("start_date") <= F.col("session_date"),
             F.struct("start_date", "end_date", "event_id"),
@@ -315,7 +322,8 @@ class TrustedModel:
         return p.drop("session_title").join(res, ["title", "batch_id"])
 
     @cached_property
-    def question_attendee_bridge(self) -> DataFrame:
+    def respondents(self) -> DataFrame:
+        """Answers with an option whose registrant is known, with attendee_id and event_id."""
         a = self.answers.where(F.col("option_text").isNotNull())
         look = a.select(
             "event_id", F.col("attendee_registration_no").alias("registration_no"), "batch_id"
@@ -331,7 +339,11 @@ class TrustedModel:
             .agg(F.min("attendee_id").alias("attendee_id"))
         )
         a = a.withColumnRenamed("attendee_registration_no", "registration_no")
-        return a.join(found, ["event_id", "registration_no", "batch_id"]).select(
+        return a.join(found, ["event_id", "registration_no", "batch_id"])
+
+    @cached_property
+    def question_attendee_bridge(self) -> DataFrame:
+        return self.respondents.select(
             "batch_id",
             "session_id",
             "session_title",
@@ -401,6 +413,26 @@ class TrustedModel:
             "batch_id", "session_id", "session_title", "event_total_attendee", "session_total_attendee"
         )
 
+    @cached_property
+    def event_funnel(self) -> DataFrame:
+        """People per batch and event by how far they took part, each counted once a stage."""
+        registered = self.registrant_rows.join(self.registrant_ids, list(REGISTRANT_KEY))
+        rated = F.col("poll_question") == F.lit(RATING_QUESTION)
+
+        def stage(rows: DataFrame, **reached: Column) -> DataFrame:
+            marks = [reached.get(s, F.lit(False)).alias(s) for s in FUNNEL_STAGES]
+            return rows.select("batch_id", "event_id", "attendee_id", *marks)
+
+        steps = stage(
+            registered, registrants=F.lit(True), attendees=F.col("session_id").isNotNull()
+        ).unionByName(stage(self.respondents, poll_respondents=F.lit(True), rating_respondents=rated))
+        people = steps.groupBy("batch_id", "event_id", "attendee_id").agg(*[F.max(s).alias(s) for s in FUNNEL_STAGES])
+        counts = people.groupBy("batch_id", "event_id").agg(*[F.count_if(s).alias(s) for s in FUNNEL_STAGES])
+        names = self.event_dim.select("event_id", "event_name", "start_date", "end_date")
+        return counts.join(names, "event_id").select(
+            "batch_id", "event_name", "start_date", "end_date", *FUNNEL_STAGES
+        )
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -491,6 +523,11 @@ def attendee_session_fact(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).attendee_session_fact
 
 
+def event_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch and event: registrants, attendees, poll respondents and rating respondents."""
+    return model(spark, root).event_funnel
+
+
 def registrant_event_cross(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct registrant of a batch paired with every event of the batch."""
     r = refined_batches(Inputs(spark, root))

@@ -130,12 +130,16 @@ def rating_windows_stream(
 ) -> DataFrame:
     """Rating answers per session key and day of the session, with a watermark.
 
-    Event time is the date the rated session took place. Answers whose session is
-    older than the latest session seen minus ``delay`` arrive too late: their
-    window is already final and they are dropped.
+    Event time is the date the rated session took place, by the newest batch that
+    lists it up to the answer's own. Answers whose session is older than the latest
+    session seen minus ``delay`` arrive too late: their window is already final and
+    they are dropped.
     """
     rows = polls.join(_admitted(landing), "file_name").where(common.is_rating_answer())
-    rows = rows.select(session_key().alias("session_key")).join(session_dates, "session_key")
+    rows = rows.select(session_key().alias("session_key"), "batch_id").join(session_dates, "session_key")
+    listed = F.filter("dates", lambda held: held["batch_id"] <= F.col("batch_id"))
+    held = F.coalesce(F.array_max(listed), F.array_min("dates"))
+    rows = rows.select("session_key", F.to_timestamp(held["held_on"]).alias("event_time"))
     return (
         rows.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", width).alias("w"), "session_key")
@@ -145,13 +149,14 @@ def rating_windows_stream(
 
 
 def session_event_times(sessions: DataFrame) -> DataFrame:
-    """session_key -> the earliest date it was held, as a timestamp (event time)."""
+    """session_key -> ``dates``: for each batch that lists it, the earliest date it was held."""
     return (
-        sessions.select(session_key().alias("session_key"), parse_feed_date("session_date").alias("d"))
+        sessions.select(session_key().alias("session_key"), "batch_id", parse_feed_date("session_date").alias("d"))
         .where(F.col("session_key").isNotNull() & F.col("d").isNotNull())
+        .groupBy("session_key", "batch_id")
+        .agg(F.min("d").alias("held_on"))
         .groupBy("session_key")
-        .agg(F.min("d").alias("d"))
-        .select("session_key", F.to_timestamp(F.col("d")).alias("event_time"))
+        .agg(F.collect_list(F.struct("batch_id", "held_on")).alias("dates"))
     )
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from podium.plans import attendance, feed_checks, polls, speakers
+from podium.plans import attendance, capacity, feed_checks, polls, speakers
 from tests.compare import assert_same
 
 CASES = [
@@ -23,6 +23,8 @@ CASES = [
     (attendance.registration_conflicts, attendance.REGISTRATION_CONFLICTS_SQL),
     (speakers.speaker_load, speakers.SPEAKER_LOAD_SQL),
     (speakers.speaker_double_booking, speakers.SPEAKER_DOUBLE_BOOKING_SQL),
+    (speakers.speaker_rating_leaderboard, speakers.SPEAKER_RATING_LEADERBOARD_SQL),
+    (capacity.session_capacity_alerts, capacity.SESSION_CAPACITY_ALERTS_SQL),
     (feed_checks.feed_row_counts, feed_checks.FEED_ROW_COUNTS_SQL),
     (feed_checks.duplicate_feed_rows, feed_checks.DUPLICATE_FEED_ROWS_SQL),
     (feed_checks.null_profile, feed_checks.NULL_PROFILE_SQL),

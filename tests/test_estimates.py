@@ -12,7 +12,7 @@ from podium.sources.inputs import Inputs
 def test_distinct_registrants_within_error(spark, odd):
     got = {r.session_key: r.registrants_estimate for r in attendance.approx_distinct_registrants(spark, odd).collect()}
     a = common.attendees(Inputs(spark, odd), "registration_no", "session_title").where(
-        "registration_no is not null and session_title is not null")
+        "session_title is not null")
     exact = {r.k: r.n for r in a.groupBy(session_key().alias("k")).agg(
         F.count_distinct("registration_no").alias("n")).collect()}
     assert set(got) == set(exact)
@@ -55,8 +55,13 @@ def test_sample_is_repeatable_sub_multiset(spark, small):
     from collections import Counter
 
     a = Counter(polls.sampled_answer_audit(spark, small, seed=3).collect())
-    b = Counter(polls.sampled_answer_audit(spark, small, seed=3).collect())
-    assert a == b
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        b = Counter(polls.sampled_answer_audit(spark, small, seed=3).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert a == b != Counter(polls.sampled_answer_audit(spark, small, seed=4).collect())
     rows = Counter(common.polls(Inputs(spark, small)).collect())
     assert not (a - rows)
     a = list(a.elements())

@@ -2,11 +2,19 @@
 
 import os
 import time
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from podium.functions.dates import parse_feed_date
+from podium.functions.text import session_key
 from podium.functions.times import stamp_on_date, time_of_day_seconds
+from podium.plans import common
+from podium.plans.feed_checks import null_profile
 from podium.plans.trusted import _as_int
+from podium.schemas import FEEDS
+from podium.sources.inputs import Inputs, read_table
+from podium.streaming.jobs import rating_windows_stream, session_event_times
 from podium.streaming.sources import file_stream
 
 
@@ -36,3 +44,26 @@ def test_stream_takes_files_of_any_age(spark, scratch):
     deliver(1, days_old=0)
     deliver(2, days_old=60)
     assert sorted(r.id for r in spark.read.parquet(out).collect()) == [1, 2]
+
+
+def test_profile_of_empty_tables_lists_every_column(spark, small, scratch):
+    for feed in FEEDS:
+        read_table(spark, small, feed.table).limit(0).write.parquet(f"{scratch}/{feed.table}.parquet")
+    found = null_profile(spark, scratch).collect()
+    assert {(r.table_name, r.column_name) for r in found} == {
+        (f.table, c) for f in FEEDS for c in [*f.columns, "file_name"]
+    }
+    assert {tuple(r)[2:] for r in found} == {(0, 0, 0, 0)}
+
+
+def test_a_title_held_again_is_dated_by_its_own_batch(spark, data_root):
+    inputs = Inputs(spark, os.path.join(data_root, "sf0.1"))
+    sessions = common.sessions(inputs)
+    windows = rating_windows_stream(inputs.polls, inputs.landing, session_event_times(sessions))
+    held = sessions.select(session_key().alias("session_key"), "batch_id", parse_feed_date("session_date").alias("d"))
+    first = held.where("d is not null").groupBy("session_key", "batch_id").agg(F.min("d").alias("d"))
+    rated = common.rating_answers(inputs).join(first, ["session_key", "batch_id"])
+    want = {(r.session_key, r.d): r.n for r in rated.groupBy("session_key", "d").agg(F.count("*").alias("n")).collect()}
+    found = {(r.session_key, r.window_start.date()): r.answers for r in windows.collect()}
+    assert want and all(found[key] >= n for key, n in want.items())
+    assert max(Counter(key for key, _ in found).values()) > 1

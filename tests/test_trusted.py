@@ -7,9 +7,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from podium.plans import trusted
 from podium.plans.refined import registrant_rejects
+from podium.sources.inputs import Inputs
 
 HEADERS = {
     "event": "event_name,start_date,end_date,addr_line_1,addr_line_2,city,state,zipcode,country",
@@ -107,3 +109,31 @@ def test_facts(spark, golden):
            for r in trusted.satisfaction_rating(spark, golden).collect()}
     assert sat == {("keynote", "Excellent"): (5, 2, 5), ("keynote", "Average"): (3, 1, 5),
                    ("joins 101", "Good"): (4, 1, 5)}
+
+
+def test_funnel_narrows_from_registrants(spark, small):
+    model = trusted.model(spark, small)
+    rows = {(r.batch_id, r.event_name): r for r in model.event_funnel.collect()}
+    facts = model.event_attendee_fact.collect()
+    assert facts and all(
+        (rows[r.batch_id, r.event_name].registrants, rows[r.batch_id, r.event_name].attendees)
+        == (r.registrant_count, r.attendee_count) for r in facts
+    )
+    bridge = model.question_attendee_bridge.select("batch_id", "attendee_id", "question_text").distinct().collect()
+    assert sum(r.poll_respondents for r in rows.values()) == len({r[:2] for r in bridge})
+    assert sum(r.rating_respondents for r in rows.values()) == sum(r.question_text == Q for r in bridge)
+
+
+def test_late_batch_with_a_lower_id_keeps_its_sessions(spark, golden):
+    whole = trusted.refined_batches(Inputs(spark, golden))
+
+    def batch(number):
+        return trusted.Refined(*[
+            frame.withColumn("batch_id", F.lit(number).cast("long"))
+            for frame in (whole.events, whole.sessions, whole.registrants, whole.polls)
+        ])
+
+    later = trusted.TrustedModel(batch(7))
+    late = trusted.TrustedModel(batch(3), later.dimensions())
+    titles = {r.session_title for r in later.session_dim.collect()}
+    assert titles and {r.session_title for r in late.session_rows.collect()} == titles

@@ -130,16 +130,16 @@ def rating_windows_stream(
 ) -> DataFrame:
     """Rating answers per session key and day of the session, with a watermark.
 
-    Event time is the date the rated session took place, by the newest batch that
-    lists it up to the answer's own. Answers whose session is older than the latest
+    Event time is the date the rated session took place, by the answer's own batch or,
+    if that doesn't list it, by the first that does. Answers whose session is older than the latest
     session seen minus ``delay`` arrive too late: their window is already final and
     they are dropped.
     """
     rows = polls.join(_admitted(landing), "file_name").where(common.is_rating_answer())
     rows = rows.select(session_key().alias("session_key"), "batch_id").join(session_dates, "session_key")
-    listed = F.filter("dates", lambda held: held["batch_id"] <= F.col("batch_id"))
-    held = F.coalesce(F.array_max(listed), F.array_min("dates"))
-    rows = rows.select("session_key", F.to_timestamp(held["held_on"]).alias("event_time"))
+    own = F.try_element_at(F.map_from_entries("dates"), F.col("batch_id"))
+    held_on = F.coalesce(own, F.array_min("dates")["held_on"])
+    rows = rows.select("session_key", F.to_timestamp(held_on).alias("event_time"))
     return (
         rows.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", width).alias("w"), "session_key")

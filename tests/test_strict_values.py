@@ -2,12 +2,9 @@
 
 import os
 import time
-from collections import Counter
 
 from pyspark.sql import functions as F
 
-from podium.functions.dates import parse_feed_date
-from podium.functions.text import session_key
 from podium.functions.times import stamp_on_date, time_of_day_seconds
 from podium.plans import common
 from podium.plans.feed_checks import null_profile
@@ -56,14 +53,12 @@ def test_profile_of_empty_tables_lists_every_column(spark, small, scratch):
     assert {tuple(r)[2:] for r in found} == {(0, 0, 0, 0)}
 
 
-def test_a_title_held_again_is_dated_by_its_own_batch(spark, data_root):
-    inputs = Inputs(spark, os.path.join(data_root, "sf0.1"))
-    sessions = common.sessions(inputs)
+def test_a_title_held_again_is_dated_by_its_own_batch(spark, small):
+    """Every batch lists its rated titles again, under a made-up date of its own."""
+    inputs = Inputs(spark, small)
+    day = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("batch_id") % 300).cast("int"))
+    rated = common.rating_answers(inputs).where("session_key is not null").withColumn("day", day)
+    sessions = rated.select(F.col("session_key").alias("session_title"), "batch_id", F.col("day").cast("string").alias("session_date"))
     windows = rating_windows_stream(inputs.polls, inputs.landing, session_event_times(sessions))
-    held = sessions.select(session_key().alias("session_key"), "batch_id", parse_feed_date("session_date").alias("d"))
-    first = held.where("d is not null").groupBy("session_key", "batch_id").agg(F.min("d").alias("d"))
-    rated = common.rating_answers(inputs).join(first, ["session_key", "batch_id"])
-    want = {(r.session_key, r.d): r.n for r in rated.groupBy("session_key", "d").agg(F.count("*").alias("n")).collect()}
-    found = {(r.session_key, r.window_start.date()): r.answers for r in windows.collect()}
-    assert want and all(found[key] >= n for key, n in want.items())
-    assert max(Counter(key for key, _ in found).values()) > 1
+    want = {(r.session_key, r.day): r["count"] for r in rated.groupBy("session_key", "day").count().collect()}
+    assert want and {(r.session_key, r.window_start.date()): r.answers for r in windows.collect()} == want

@@ -41,6 +41,7 @@ from podium.plans.trusted import (
 from podium.schemas import FEEDS, FILE_NAME, INPERSON, POLL, SESSION, EVENT, VIRTUAL
 from podium.sources.inputs import Inputs
 from podium.sources.landing import admitted_rows, admitted_files
+from podium.sources.landing_folder import LandingFolder
 from podium.sources.tables import overwrite_partitions
 
 RAW_TABLES = tuple(f.raw_table for f in FEEDS)
@@ -125,13 +126,13 @@ class IncrementalLoad:
     def __init__(
         self,
         spark: SparkSession,
-        inputs_root: str,
+        inputs: str | Inputs | LandingFolder,
         warehouse_root: str,
         ctx: RunContext | None = None,
         stop: Callable[[str, int], None] | None = None,
     ):
         self.spark = spark
-        self.inputs = Inputs(spark, inputs_root)
+        self.inputs = Inputs(spark, inputs) if isinstance(inputs, str) else inputs
         self.wh = Warehouse(spark, warehouse_root)
         self.ctx = ctx or RunContext.now()
         self.stop = stop or (lambda stage, batch: None)
@@ -153,7 +154,7 @@ class IncrementalLoad:
     def load_raw(self, batches: list[int]) -> None:
         """Append feed rows of ``batches`` to the raw tables, once per batch."""
         for feed in FEEDS:
-            rows = admitted_rows(self.inputs.landing, self.inputs.feed(feed))
+            rows = admitted_rows(self.inputs.landing, self.inputs.feed(feed, batches))
             rows = rows.where(F.col("batch_id").isin(batches)).select(*feed.columns, FILE_NAME, "batch_id")
             overwrite_partitions(add_audit(rows, self.ctx), self.wh.path("raw", feed.raw_table), "batch_id")
         listing = self.inputs.landing.where(F.col("batch_id").isin(batches))
@@ -321,7 +322,7 @@ class IncrementalLoad:
     def processed_view(self, layer: str, name: str) -> DataFrame:
         """A layer table with is_processed, modified_user and modified_date derived
         from the batch ledger: rows are processed once the next layer holds their batch."""
-        df = self.wh.read(layer, name)
+        df = self.wh.read(layer, name, schema=self.schemas[(layer, name)])
         led = self.wh.completed({"raw": "refined", "refined": "trusted"}[layer]).select(
             "batch_id",
             F.lit(True).alias("__done"),
@@ -338,6 +339,18 @@ class IncrementalLoad:
             }
         ).drop("__done", "__by", "__on")
 
+    def backlog(self) -> DataFrame:
+        """Per raw or refined table and batch: rows the next layer has taken, and rows that wait."""
+        taken = F.count_if("is_processed")
+        return _union([
+            self.processed_view(layer, name).groupBy("batch_id").agg(
+                taken.alias("processed_rows"), (F.count(F.lit(1)) - taken).alias("waiting_rows")
+            ).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "batch_id",
+                     "processed_rows", "waiting_rows")
+            for layer, names in (("raw", RAW_TABLES), ("refined", REFINED_TABLES))
+            for name in names
+        ])
+
 
 # ---------------------------------------------------------------- jobs
 
@@ -379,6 +392,18 @@ def incremental_batch_load(
     return load.layer_counts()
 
 
+def load_landing_folder(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Carry the CSV files of a landing folder through all layers; rows per layer and table.
+
+    Files of batches that the warehouse holds already are not opened again. A batch that the
+    landing gate refuses loads nothing.
+    """
+    held = Warehouse(spark, warehouse).completed_batches("trusted")
+    load = IncrementalLoad(spark, LandingFolder(spark, folder, held), warehouse, _context())
+    load.run_until_done()
+    return load.layer_counts()
+
+
 def resume_after_stop(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Stop a load inside the trusted writes of its last batch, then start it again.
 

@@ -22,15 +22,20 @@ def read_feed_csv(
     schema: StructType,
     root: str | None = None,
     multiline: bool = True,
+    file: str | None = None,
 ) -> DataFrame:
     """Read feed CSV files, adding file_name (path relative to ``root`` if given).
 
     ``multiline`` allows quoted line breaks; such files cannot be split, so many
     files per feed (one per landing batch) are what gives the read its parallelism.
-    Turn it off for feeds known to be single-line, to split large files.
+    Turn it off for feeds known to be single-line, to split large files. With ``file``,
+    ``paths`` are folders, searched at any depth for files of that name.
     """
+    reader = spark.read.schema(schema)
+    if file is not None:
+        reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", file)
     df = (
-        spark.read.schema(schema)
+        reader
         .option("header", True)
         .option("multiLine", multiline)
         .option("escape", '"')

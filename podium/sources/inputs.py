@@ -7,6 +7,7 @@ projections applied later reach the parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,8 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
-    def feed(self, feed: Feed) -> DataFrame:
+    def feed(self, feed: Feed, batches: Collection[int] | None = None) -> DataFrame:
+        """The whole table of a feed; rows carry no batch, so ``batches`` can't narrow it."""
         return self.table(feed.table)
 
     @cached_property

@@ -44,7 +44,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+    """The training sequences: their token ids and the documents these come from."""
     return packing.pack_documents(docs, packing.tokenizer_path())
 
 

@@ -9,20 +9,21 @@ tree over the sequences' free room finds that sequence in logarithmic time.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from podium.llm.bpe_text import encode_bpe
 from podium.sources.inputs import read_table
 
 SEQUENCE_TOKENS = 1024
 GROUP_PIECES = 16_384
+BATCH_ROWS = 1_024
 END_ID = 0
 
 
@@ -74,19 +75,10 @@ def token_pieces(ids: Column, length: int = SEQUENCE_TOKENS) -> Column:
     )
 
 
-def pack_pieces(
-    pieces: DataFrame, room: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES
+def _packed_groups(
+    pieces: DataFrame, room: int, group_pieces: int, schema: StructType, finish: Callable[[pa.Table], pa.Table]
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a column ``length`` (1 to ``room``).
-
-    Rows are dealt at random, so repeated rows and long documents spread over all tasks, and a
-    task holds one group of ``group_pieces`` rows at a time. Columns of the same names are
-    replaced; an empty table gives an empty result.
-    """
-    kept = pieces.drop("sequence_id", "offset")
-    schema = StructType(
-        [*kept.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())]
-    )
+    """What ``finish`` makes of each group of pieces with their ``sequence_id`` and ``offset``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 36
@@ -96,7 +88,7 @@ def pack_pieces(
             sequence, offset = first_fit_decreasing(group["length"].to_numpy(), room)
             group = group.drop(["__deal"]).append_column("sequence_id", pa.array(first + sequence))
             first += int(sequence.max()) + 1
-            yield from group.append_column("offset", pa.array(offset)).to_batches()
+            yield from finish(group.append_column("offset", pa.array(offset))).to_batches(BATCH_ROWS)
 
         waiting, rows = [], 0
         for batch in batches:
@@ -109,27 +101,83 @@ def pack_pieces(
         if rows:
             yield from packed(pa.Table.from_batches(waiting).combine_chunks())
 
-    dealt = kept.withColumn("__deal", F.rand(7)).repartition("__deal").sortWithinPartitions("__deal")
+    dealt = pieces.withColumn("__deal", F.rand(7)).repartition("__deal").sortWithinPartitions("__deal")
     return dealt.mapInArrow(pack, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Where each piece of each document goes.
+def pack_pieces(
+    pieces: DataFrame, room: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES
+) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces with a column ``length`` (1 to ``room``).
 
-    Returns doc_id, start, length, ids_crc32, doc_tokens, sequence_id and offset.
+    Rows are dealt at random, so repeated rows and long documents spread over all tasks, and a
+    task holds one group of ``group_pieces`` rows at a time. Columns of the same names are
+    replaced; an empty table gives an empty result.
+    """
+    kept = pieces.drop("sequence_id", "offset")
+    schema = StructType(
+        [*kept.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())]
+    )
+    return _packed_groups(kept, room, group_pieces, schema, lambda group: group)
+
+
+def joined_pieces(group: pa.Table) -> pa.Table:
+    """One row per sequence: its ``sequence_id``, its ``ids`` and the ``pieces`` they come from."""
+    group = group.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).combine_chunks()
+    sequence = group["sequence_id"].to_numpy()
+    starts = np.flatnonzero(np.diff(sequence, prepend=-1))
+    bounds = np.append(starts, len(sequence)).astype(np.int32)
+    ends = np.append(0, np.cumsum(group["length"].to_numpy() * 4))
+    ids = pa.concat_arrays(group["ids"].chunks)
+    data = ids.buffers()[2]
+    first = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset]
+    joined = pa.Array.from_buffers(
+        pa.binary(), len(starts), [None, pa.py_buffer((first + ends[bounds]).astype(np.int32)), data]
+    )
+    pieces = group.drop(["sequence_id", "ids"]).to_struct_array()
+    return pa.table({
+        "sequence_id": sequence[starts],
+        "ids": joined,
+        "pieces": pa.ListArray.from_arrays(pa.array(bounds), pa.concat_arrays(pieces.chunks)),
+    })
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES
+) -> DataFrame:
+    """Training sequences of at most ``room`` tokens that hold every token of every document once.
+
+    Returns ``sequence_id``, ``ids`` (packed 32-bit token ids) and ``pieces``, which tells for each
+    piece in order its doc_id, its start and length in the document, the document's doc_tokens
+    and its offset in the sequence.
     """
     pieces = (
         docs.select("doc_id", encode_bpe(F.col("text"), tokenizer, END_ID).alias("ids"))
         .select(
             "doc_id",
             (F.octet_length("ids") / 4).cast("long").alias("doc_tokens"),
-            F.explode(token_pieces(F.col("ids"))).alias("piece"),
-        )
-        .select(
-            "doc_id", "piece.start", "piece.length", F.crc32("piece.ids").alias("ids_crc32"), "doc_tokens"
+            F.explode(token_pieces(F.col("ids"), room)).alias("piece"),
         )
+        .select("doc_id", "piece.start", "piece.length", "doc_tokens", "piece.ids")
     )
-    return pack_pieces(pieces)
+    told = StructType([*pieces.drop("ids").schema.fields, StructField("offset", LongType())])
+    schema = StructType([
+        StructField("sequence_id", LongType()), StructField("ids", BinaryType()), StructField("pieces", ArrayType(told))
+    ])
+    return _packed_groups(pieces, room, group_pieces, schema, joined_pieces)
+
+
+def placed_pieces(sequences: DataFrame) -> DataFrame:
+    """Where each piece of each document lies, with a checksum of the ids found there.
+
+    Returns doc_id, start, length, ids_crc32, doc_tokens, sequence_id and offset.
+    """
+    placed = F.transform("pieces", lambda piece: F.struct(
+        piece["doc_id"].alias("doc_id"), piece["start"].alias("start"), piece["length"].alias("length"),
+        F.crc32(F.substring(F.col("ids"), piece["offset"] * 4 + 1, piece["length"] * 4)).alias("ids_crc32"),
+        piece["doc_tokens"].alias("doc_tokens"), F.col("sequence_id"), piece["offset"].alias("offset"),
+    ))
+    return sequences.select(F.explode(placed).alias("piece")).select("piece.*")
 
 
 def tokenizer_path(tokenizers: str | None = None) -> str:
@@ -138,5 +186,5 @@ def tokenizer_path(tokenizers: str | None = None) -> str:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of the folder packed into sequences of at most 1,024 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"), tokenizer_path())
+    """Where all documents of the folder lie in sequences of at most 1,024 tokens."""
+    return placed_pieces(pack_documents(read_table(spark, folder, "documents"), tokenizer_path()))

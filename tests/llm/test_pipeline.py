@@ -1,5 +1,7 @@
 """The corpus pipeline on a small data folder."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -14,5 +16,6 @@ def test_stages_keep_columns_and_clean_documents(spark, odd):
 
 def test_run_packs_documents(spark, small):
     packed = corpus_pipeline.run(spark, small)
-    ids = packed.select("doc_id").distinct().count()
+    assert packed.where(F.octet_length("ids") == 0).count() == 0
+    ids = packed.select(F.explode("pieces.doc_id")).distinct().count()
     assert 0 < ids <= spark.read.parquet(f"{small}/documents.parquet").count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.bpe_text import encode_bpe
 from podium.llm.chunk_table import bpe_table, piece_table
-from podium.llm.packing import first_fit_decreasing, pack_documents, pack_pieces, tokenizer_path
+from podium.llm.packing import first_fit_decreasing, pack_documents, pack_pieces, placed_pieces, tokenizer_path
 from podium.llm.piece_codec import decode_pieces, encode_pieces
 from podium.llm.token_files import (
     id_width, pack_bits, read_tokens, unpack_bits, with_starts, write_tokens,
@@ -119,7 +119,7 @@ def test_first_fit_decreasing_equals_plain_search():
 def test_packing_places_every_token_once(spark):
     texts = [None, "", "word " * 5000, *["some words of text " * n for n in range(1, 120)], "same", "same"]
     docs = spark.createDataFrame([(7, t, 1) for t in texts], "doc_id long, text string, offset int")
-    rows = pack_documents(docs, tokenizer_path()).collect()
+    rows = placed_pieces(pack_documents(docs, tokenizer_path())).collect()
     table = bpe_table(tokenizer_path())
     pieces = []
     for text in texts:
@@ -139,6 +139,23 @@ def test_packing_places_every_token_once(spark):
         assert end <= 1024
 
 
+@pytest.mark.parametrize("group_pieces", [16_384, 7])
+def test_sequences_hold_the_tokens_of_all_documents(spark, group_pieces):
+    texts = {i: f"text {i} " * (i * i) for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found: dict[int, dict[int, list[int]]] = {i: {} for i in texts}
+    rows = pack_documents(docs, tokenizer_path(), group_pieces=group_pieces).collect()
+    for row in rows:
+        tokens = ids(row.ids)
+        assert len(tokens) == sum(p.length for p in row.pieces) <= 1024
+        for p in row.pieces:
+            found[p.doc_id][p.start] = tokens[p.offset : p.offset + p.length]
+    assert len({row.sequence_id for row in rows}) == len(rows)
+    table = bpe_table(tokenizer_path())
+    for i, text in texts.items():
+        assert [t for _, part in sorted(found[i].items()) for t in part] == [*ids(table.ids(text)), 0]
+
+
 def test_groups_are_packed_apart(spark):
     pieces = spark.range(1000).select(F.col("id"), F.lit(600).cast("long").alias("length"))
     rows = pack_pieces(pieces, group_pieces=64)

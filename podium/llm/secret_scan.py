@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -37,9 +38,13 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CREDENTIAL_NAMES = re.compile(r"(?i)pass|secret|token|api_?key")
-PAIR = re.compile(
-    r"""(?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]{0,80})["']?\s{0,8}(?::=|=>|[:=])\s{0,8}"""
-    r"""(?:(?P<quote>["'`])(?P<literal>[^"'`\n]{8,4096})(?P=quote)|(?P<value>[\w+/.=~-]{2,4096}))"""
+PRIVATE_KEY = (
+    r"""-----BEGIN (?:[A-Z\d]++ )*?PRIVATE KEY(?: BLOCK)?-----(?:[^"'`-]++|-(?!----))*+-----END [A-Z\d ]++-----"""
+)
+PAIR = re.compile(  # possessive parts keep the time linear, however long a name, gap or literal is
+    r"""(?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]*+)["']?\s*+(?::=|=>|[:=])(?P<gap>\s*+)"""
+    rf"""(?:(?:["'`]{{1,3}}+|[|>][\d+-]*+)?+\s*+(?P<block>{PRIVATE_KEY})"""
+    r"""|(?P<quote>["'`])(?P<literal>[^"'`\n]{8,}+)(?P=quote)|(?P<value>[\w+/.=~-]{2,}+))"""
 )
 SENSITIVE_WORDS = {
     "auth": 0.6, "authorization": 0.8, "bearer": 0.8, "cert": 0.3, "client": 0.2, "cred": 0.7,
@@ -65,16 +70,33 @@ def literal_score(literal: str) -> float:
     return min(1.0, entropy / 4)
 
 
+def assignments(text: str) -> Iterator[re.Match]:
+    """All pairs of a name and a literal. What follows on a later line may be a name itself."""
+    at = 0
+    while pair := PAIR.search(text, at):
+        yield pair
+        at = pair.end("gap") if "\n" in pair["gap"] else pair.end()
+
+
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
-    """Literals that assignments bind, directly or through constants, to sensitive names."""
+    """Literals that assignments bind, directly or through constants, to sensitive names.
+
+    A private key block is a secret under any name.
+    """
     bound: dict[str, tuple[int, int]] = {}
     names: dict[tuple[int, int], float] = {}
-    for pair in PAIR.finditer(text):
-        name, group = pair["name"], "literal" if pair["literal"] else "value"
+    blocks: set[tuple[int, int]] = set()
+    for pair in assignments(text):
+        name, group = pair["name"], next(g for g in ("block", "literal", "value") if pair[g])
         at = bound.get(pair[group]) if group == "value" else None
         at = bound[name] = at or pair.span(group)
         names[at] = max(names.get(at, 0), name_score(name))
-    return [at for at, score in names.items() if score and score + literal_score(text[slice(*at)]) >= THRESHOLD]
+        if group == "block":
+            blocks.add(at)
+    return [
+        at for at, score in names.items()
+        if at in blocks or score and score + literal_score(text[slice(*at)]) >= THRESHOLD
+    ]
 
 
 def find_secrets(text: str) -> list[Span]:

@@ -19,6 +19,7 @@ from podium.llm.common import written
 from podium.sources.inputs import read_table
 
 MAX_DOCUMENTS = 20
+COPIED_LINES = 0.8
 MIN_LEFT = 0.3
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -87,8 +88,9 @@ def texts_with_frequent_lines(docs: DataFrame, host: str, max_documents: int) ->
     """Distinct texts with lines that over ``max_documents`` rows of their host hold.
 
     Returns text keys, ``lines`` (key, size) and ``weight``, the share of a document that the text
-    counts for. If most of a text's lines recur in *n* rows, it is one of about *n* copies and
-    counts for 1/*n*. Rows are combined before each shuffle, so a line that all documents share
+    counts for. Equal texts are one document. A text that shares over ``COPIED_LINES`` of its lines
+    with others is one of about *n* near copies, the rows that most of its lines recur in, and each
+    of its rows counts for 1/*n*. Any other text is a document of its own. Rows are combined before each shuffle, so a line that all documents share
     costs one row per task.
     """
     lines = docs.select(*text_keys(F.col(host), F.col("text")), line_keys(F.col(host), F.col("text")).alias("lines"))
@@ -104,7 +106,8 @@ def texts_with_frequent_lines(docs: DataFrame, host: str, max_documents: int) ->
     )
     rare = F.col("total") - F.size("lines")
     middle = F.floor((F.col("total") - 1) / 2).cast("int") - rare  # of all lines by how often they occur
-    copies = F.when(middle >= 0, F.get("lines.n", middle)).otherwise(F.lit(1))
+    shared = F.size(F.filter("lines", lambda line: line["n"] > F.col("rows")))  # with other texts
+    copies = F.when(shared > COPIED_LINES * F.col("total"), F.get("lines.n", middle)).otherwise(F.lit(1))
     return texts.select("__t1", "__t2", "lines", F.least(F.lit(1.0), F.col("rows") / copies).alias("weight"))
 
 

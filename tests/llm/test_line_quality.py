@@ -68,3 +68,17 @@ def test_common_lines_are_found_on_every_host(spark):
     found = judged.select("doc_id", "quality.kept", left.alias("left")).collect()
     assert all(r.kept for r in found)
     assert {r.doc_id: r.left for r in found} == own
+
+
+def test_pages_of_mostly_template_lines_are_rejected(spark):
+    rng = random.Random(8)
+    template = [words(rng, 12) for _ in range(8)]
+    rows = [(i, "host", "\n".join([*template[:4], words(rng, 6), words(rng, 6), *template[4:]])) for i in range(200)]
+    rows += [(200 + i, "host", rows[0][2]) for i in range(30)]
+    rows += [(300 + i, "host", "\n".join([*template[:2], words(rng, 60), words(rng, 60)])) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    left = without_lines(F.col("source"), F.col("text"), F.col("quality.removed_keys"))
+    found = judge_documents(docs).select("doc_id", "quality.*", left.alias("left")).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if r.kept} == set(range(300, 305))
+    assert not any(line in r.left for r in found for line in template)

@@ -2,9 +2,9 @@
 
 Markup is read as a stream of blocks. An ``article`` or ``main`` element is the page's text, and
 menus, footers, adverts, forms and similar parts are never text. What lies in neither is decided by
-a suffix array over each host's pages: all word positions are ordered by the words that follow, so
-runs of words that distinct pages repeat become neighbours. Repeated runs are boilerplate, and the
-words outside them are kept. Articles are exempt, as pages may well quote the same passage.
+the runs of words that pages of a host share, found by a hash of every window of a fixed number of
+words. Runs on many of the host's pages are boilerplate, and the words outside them are kept.
+Passages that some pages quote and the text of near copies stay. Articles are exempt.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ from podium.llm.common import written
 from podium.llm.url_rules import url_host
 from podium.sources.inputs import read_table
 
-RUN_WORDS = 6
+RUN_WORDS = 8
+MIN_PAGES = 4
+MIN_SHARE = 0.2
+COPIED_RUNS = 0.8
 _MARKUP = re.compile(
     r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S
 )
@@ -110,24 +113,50 @@ def main_text(page: Column) -> Column:
     return extract(page)
 
 
-def repeated_runs(pages: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
-    """Word positions (host, page, at) where a run starts that another page of the host repeats.
+def repeated_runs(
+    pages: DataFrame, run_words: int = RUN_WORDS, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
+) -> DataFrame:
+    """Word positions (host, page, at) where a run starts that many pages of the host repeat.
 
-    ``pages`` has ``host``, ``page`` (equal for copies of a page) and ``rest``. Positions are
-    grouped by the first ``run_words`` words of their suffix, which are the equal neighbours of
-    the host's suffix array at that depth. A group returns two values, however large it is.
+    ``pages`` has ``host``, ``page`` (equal for copies of a page) and ``rest``. A run is boilerplate
+    if at least ``min_pages`` pages and ``min_share`` of the host's pages hold it. Copies count as
+    one page. A page that shares over ``COPIED_RUNS`` of its runs is one of about *n* near copies,
+    the pages that most of its runs recur on, and counts for 1/*n*.
     """
-    suffixes = pages.select("host", "page", F.posexplode(F.transform(
+    runs = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("rest") - run_words + 1, F.lit(1))),
         lambda i: F.xxhash64("host", F.array_join(F.slice("rest", i, run_words), " ")),
-    )).alias("at", "suffix"))
-    shared = suffixes.groupBy("suffix").agg(F.min("page").alias("first"), F.max("page").alias("last"))
-    repeated = written(shared.where(F.col("first") != F.col("last")).select("suffix"), "repeated-runs")
-    return suffixes.join(repeated, "suffix").select("host", "page", "at")
+    )
+    hashed = written(
+        pages.select("host", "page", runs.alias("runs")).dropDuplicates(["host", "page"]),
+        "page-runs",
+    )
+    each = hashed.select("host", "page", F.explode(F.array_distinct("runs")).alias("run"))
+    counts = each.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    shared = written(counts.where(F.col("n") >= min_pages), "shared-runs")
+    hits = each.join(shared, "run").groupBy("host", "page").agg(F.array_sort(F.collect_list("n")).alias("n"))
+    total = F.size(F.array_distinct("runs"))
+    middle = F.floor((total - 1) / 2).cast("int") - (total - F.size("n"))  # of all runs by how often they occur
+    copies = F.when(F.size("n") > COPIED_RUNS * total, F.get("n", middle)).otherwise(F.lit(1))
+    weighed = written(
+        hashed.join(hits, ["host", "page"], "left").select("host", "page", (1 / F.coalesce(copies, F.lit(1))).alias("weight")),
+        "page-weights",
+    )
+    hosts = weighed.groupBy("host").agg((min_share * F.sum("weight")).alias("least"))
+    found = written(
+        each.join(shared, "run").join(weighed, ["host", "page"]).groupBy("host", "run").agg(
+            F.round(F.sum("weight"), 6).alias("pages")
+        ),
+        "run-pages",
+    )
+    common = (F.col("pages") >= min_pages) & (F.col("pages") >= F.col("least"))
+    repeated = written(found.join(written(hosts, "host-pages"), "host").where(common).select("run"), "repeated-runs")
+    places = hashed.select("host", "page", F.posexplode("runs").alias("at", "run"))
+    return places.join(repeated, "run").select("host", "page", "at")
 
 
 def unique_words(rest: Column, starts: Column, run_words: int = RUN_WORDS) -> Column:
-    """The words that no repeated run covers, joined by spaces."""
+    """The words that no run in ``starts`` covers, joined by spaces."""
 
     @F.arrow_udf("string")
     def keep(words: pa.Array, runs: pa.Array) -> pa.Array:
@@ -146,13 +175,13 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     Copies of a page count as one page, so they never make each other's text boilerplate.
     """
     parts = pages.select(
-        "page_id", "url", url_host(F.col("url")).alias("host"), main_text(F.col("html")).alias("m")
+        "page_id", "url", F.coalesce(url_host(F.col("url")), F.lit("")).alias("host"), main_text(F.col("html")).alias("m")
     ).select("page_id", "url", "host", F.xxhash64("m").alias("page"), "m.*")
     parts = written(parts, "page-parts")
     undecided = parts.where(F.col("article").isNull() & (F.size("rest") > 0))
     runs = repeated_runs(parts.where(F.size("rest") > 0))
     starts = written(
-        runs.distinct().groupBy("host", "page").agg(F.collect_list("at").alias("starts")), "run-starts"
+        runs.groupBy("host", "page").agg(F.collect_list("at").alias("starts")), "run-starts"
     )
     kept = undecided.join(starts, ["host", "page"], "left").select(
         "page_id", "url", unique_words(F.col("rest"), F.col("starts")).alias("text")

@@ -1,5 +1,7 @@
 """URL rules and main text of pages, on made-up pages."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from podium.llm.page_text import extract_pages, page_blocks
@@ -67,3 +69,18 @@ def test_repeated_runs_go_where_no_article_is(spark):
     assert (texts[20], texts[21], texts[22]) == (notice, "", "")
     assert texts[30] == "a copied page with words of its own"
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_near_copies_and_quotes_stay_where_no_article_is(spark):
+    rng = random.Random(9)
+
+    def words(count: int) -> str:
+        return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(count))
+
+    notice, quote, story = words(12), words(60), words(300)
+    texts = [words(40) for _ in range(40)] + [f"{words(20)} {quote} {words(20)}" for _ in range(6)]
+    texts += [f"{story} {words(3)}" for _ in range(30)]
+    rows = [(i, "http://h.example/", f"<p>{text}</p><div>{notice}</div>") for i, text in enumerate(texts)]
+    rows += [(100 + i, "http://two.example/", f"<p>{story} {i}</p>") for i in range(2)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict(enumerate(texts)) | {100 + i: f"{story} {i}" for i in range(2)}

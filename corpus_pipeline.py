@@ -31,10 +31,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows are told apart by id and text, as ids may be null or name several texts.
+    """
+    keys = [F.xxhash64("doc_id", "text").alias("__k1"), F.xxhash64(F.lit(1), "text", "doc_id").alias("__k2")]
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *keys)
+    groups = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.__k1", "doc_id.__k2").distinct()
+    kept = docs.select("*", *keys).join(first, ["__k1", "__k2"], "left_semi")
+    return kept.dropDuplicates(["__k1", "__k2"]).select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,3 +19,11 @@ def test_run_packs_documents(spark, small):
     assert packed.where(F.octet_length("ids") == 0).count() == 0
     ids = packed.select(F.explode("pieces.doc_id")).distinct().count()
     assert 0 < ids <= spark.read.parquet(f"{small}/documents.parquet").count()
+
+
+def test_every_group_keeps_a_document_without_unique_ids(spark):
+    one, two, three, four = ("".join(f"{w}{i} " for i in range(60)) for w in ("red", "blue", "green", "grey"))
+    rows = [(None, one), (None, one), (None, two), (5, three), (5, four), (5, four), (3, four), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, one), (0, two), (5, three), (3, four)])

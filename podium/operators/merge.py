@@ -1,8 +1,8 @@
-"""Type-1 upserts and dimension snapshots with stable surrogate keys.
+"""Dimensions kept as versions: one row per business key and batch, with a stable id.
 
-Parquet tables cannot be updated in place, so a merge is a function from the
-current snapshot and the incoming rows to the next snapshot: a full outer join on
-the business key, with one ``when`` per column (an incoming NULL overwrites).
+Parquet tables cannot be updated in place. A merge therefore stores what each batch said about
+a key, and the current row follows from the newest batch that holds it. Batches may come in any
+order or be loaded again: only their own versions are written.
 """
 
 from __future__ import annotations
@@ -15,89 +15,48 @@ from pyspark.sql import functions as F
 from podium.operators.keys import dense_ids
 
 
-def upsert(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    update: Sequence[str],
-) -> DataFrame:
-    """Merge ``source`` into ``target`` on ``keys``.
-
-    Matched rows take the ``update`` columns from the source, even when the source
-    value is NULL, and keep every other column; unmatched source rows are inserted
-    (columns missing from the source are NULL); nothing is deleted. ``source``
-    must be unique on ``keys``. NULL keys never match, as in SQL ``MERGE``.
-    """
-    cols = target.columns
-    t = target.select(*[F.col(c).alias(f"t__{c}") for c in cols], F.lit(True).alias("t__hit"))
-    s = source.select(*[F.col(c).alias(f"s__{c}") for c in source.columns], F.lit(True).alias("s__hit"))
-    cond = None
-    for k in keys:
-        c = F.col(f"t__{k}") == F.col(f"s__{k}")
-        cond = c if cond is None else cond & c
-    j = t.join(s, cond, "full_outer")
-    in_t, in_s = F.col("t__hit").isNotNull(), F.col("s__hit").isNotNull()
-    out = []
-    for c in cols:
-        src = F.col(f"s__{c}") if c in source.columns else F.lit(None)
-        if c in keys:
-            val = F.when(in_t, F.col(f"t__{c}")).otherwise(src)
-        elif c in update:
-            val = F.when(in_s, src).otherwise(F.col(f"t__{c}"))
-        else:
-            val = F.when(in_t, F.col(f"t__{c}")).otherwise(src)
-        out.append(val.cast(target.schema[c].dataType).alias(c))
-    return j.select(*out)
+def batch_versions(rows: DataFrame, keys: Sequence[str], attrs: Sequence[str]) -> DataFrame:
+    """One row per key and batch: its greatest attribute tuple, NULLs lowest."""
+    if not attrs:
+        return rows.select(*keys, "batch_id").distinct()
+    found = rows.groupBy(*keys, "batch_id").agg(F.max(F.struct(*attrs)).alias("__v"))
+    return found.select(*keys, "__v.*", "batch_id")
 
 
 def latest_versions(
-    versions: DataFrame, keys: Sequence[str], attrs: Sequence[str]
+    versions: DataFrame, keys: Sequence[str], attrs: Sequence[str], first: Sequence[str] = ()
 ) -> DataFrame:
-    """Reduce per-batch versions to one row per key: latest attributes, batch span.
+    """The current row of every key: attributes of its newest batch, and its first and last batch.
 
-    ``versions`` has ``keys``, ``batch_id`` and ``attrs``. Attributes come from the
-    greatest batch; within a batch the greatest attribute tuple (NULLs lowest) wins,
-    because structs compare field by field with NULL first.
+    An attribute that is NULL in the newest batch is NULL, as an update would leave it. Columns in
+    ``first`` keep the value of the first batch.
     """
     agg = versions.groupBy(*keys).agg(
-        F.min("batch_id").alias("first_batch_id"),
-        F.max(F.struct("batch_id", *attrs)).alias("__v"),
+        F.min(F.struct("batch_id", *first)).alias("__first"), F.max(F.struct("batch_id", *attrs)).alias("__last")
     )
     return agg.select(
         *keys,
-        *[F.col(f"__v.{a}").alias(a) for a in attrs],
-        "first_batch_id",
-        F.col("__v.batch_id").alias("last_batch_id"),
+        *[F.col(f"__last.{a}").alias(a) for a in attrs],
+        *[F.col(f"__first.{a}").alias(a) for a in first],
+        F.col("__first.batch_id").alias("first_batch_id"),
+        F.col("__last.batch_id").alias("last_batch_id"),
     )
 
 
-def merge_dimension(
-    prior: DataFrame | None,
-    versions: DataFrame,
-    keys: Sequence[str],
-    attrs: Sequence[str],
-    id_col: str,
+def with_ids(
+    versions: DataFrame, known: DataFrame | None, keys: Sequence[str], id_col: str, top: int = 0
 ) -> DataFrame:
-    """Next snapshot of a dimension after merging the versions of newer batches.
+    """``versions`` with the id of each key: that in ``known``, else a new one above ``top``.
 
-    Existing keys keep their id and first batch and take the newest attributes;
-    new keys get distinct ids after the highest existing id. Ids are computed from
-    the keys alone (``dense_ids``), so they never depend on partitioning.
+    New ids follow from the keys alone (``dense_ids``), so a repeated task gives the same ones.
     """
-    latest = latest_versions(versions, keys, attrs)
-    order = ["first_batch_id", *keys]
-    if prior is None:
-        snap = dense_ids(latest, order, id_col, bucket_by=keys)
-        return snap.select(id_col, *keys, *attrs, "first_batch_id", "last_batch_id")
-    merged = upsert(
-        prior.withColumnRenamed(id_col, "__id"),
-        latest,
-        keys,
-        update=[*attrs, "last_batch_id"],
-    )
-    old = merged.where(F.col("__id").isNotNull()).withColumnRenamed("__id", id_col)
-    fresh = merged.where(F.col("__id").isNull()).drop("__id")
-    top = prior.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).scalar()
-    fresh = dense_ids(fresh, order, id_col, top + F.lit(1), bucket_by=keys)
-    cols = [id_col, *keys, *attrs, "first_batch_id", "last_batch_id"]
-    return old.select(*cols).unionByName(fresh.select(*cols))
+    found = versions.groupBy(*keys).agg(F.min("batch_id").alias("__first"))
+    if known is None:
+        ids = dense_ids(found, ["__first", *keys], id_col, top + 1, bucket_by=keys)
+    else:
+        old = known.groupBy(*keys).agg(F.min(id_col).alias(id_col))
+        kept = found.join(old, list(keys)).select(*keys, id_col)
+        fresh = found.join(old, list(keys), "left_anti")
+        fresh = dense_ids(fresh, ["__first", *keys], id_col, top + 1, bucket_by=keys)
+        ids = kept.unionByName(fresh.select(*keys, id_col))
+    return versions.join(ids.select(*keys, id_col), list(keys))

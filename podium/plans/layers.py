@@ -1,60 +1,98 @@
-"""Typed schemas of every warehouse table, derived from the code that fills them.
+"""Typed schemas of every warehouse table.
 
-The refined and trusted schemas come from analysing the builders over empty
-inputs (no job runs), so they cannot drift from what the loads write.
+They are declared, so that reading a table that is missing or empty costs no job. ``batch_id``
+is the partition column of all tables.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from pyspark.sql.types import StructType
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
-
-from podium.context import RunContext
-from podium.operators.audit import restamp_audit
-from podium.plans import trusted
-from podium.plans.refined import refine_events, refine_polls, refine_registrants, refine_sessions
 from podium.schemas import FEEDS, FILE_NAME
 
-AUDIT_FIELDS = (
-    StructField("create_user", StringType()),
-    StructField("create_date", DateType()),
-    StructField("modified_user", StringType()),
-    StructField("modified_date", DateType()),
-    StructField("is_processed", BooleanType()),
+_AUDIT = "create_user string, create_date date, modified_user string, modified_date date"
+_EVENT = (
+    "event_name string, start_date date, end_date date, addr_line_1 string, addr_line_2 string, "
+    "city string, state string, zipcode string, country string"
 )
 
+_REFINED = {
+    "refined_event": f"event_id long, {_EVENT}",
+    "refined_session": (
+        "session_id long, session_title string, event_name string, speakers string, supporter string, "
+        "session_date date, start_time string, end_time string, exact_start_time string, exact_end_time string"
+    ),
+    "refined_registrant": (
+        "attendee_id long, attendee_type string, registration_no string, first_name string, last_name string, "
+        "email_address string, job_role string, state string, session_title string, login_time timestamp, "
+        "logout_time timestamp"
+    ),
+    "refined_poll": (
+        "poll_question string, poll_option string, attendee_registration_no string, option_text string, "
+        "session_title string"
+    ),
+}
+
+# Dimensions hold a row per key and batch. create_user and create_date are those of the batch's load.
+_TRUSTED = {
+    "event_dim": f"event_id long, {_EVENT}, create_user string, create_date date",
+    "session_dim": (
+        "session_id long, session_title string, session_date date, speakers string, supporter string, "
+        "start_time timestamp, end_time timestamp, exact_start_time timestamp, exact_end_time timestamp, "
+        "event_id long, event_name string, create_user string, create_date date"
+    ),
+    "registrant_dim": (
+        "attendee_id long, event_id long, email_address string, first_name string, last_name string, "
+        "registration_no string, job_role string, state string, create_user string, create_date date"
+    ),
+    "question_dim": "question_id long, question_text string, create_user string, create_date date",
+    "attendee_session_bridge": (
+        "session_id long, session_title string, attendee_id long, attendee_type string, "
+        "login_time timestamp, logout_time timestamp"
+    ),
+    "question_attendee_bridge": (
+        "session_id long, session_title string, attendee_id long, question_id long, question_text string, "
+        "option_text string"
+    ),
+    "session_poll_fact": (
+        "question_id long, question_text string, session_id long, session_title string, question_response_count int"
+    ),
+    "satisfaction_rating": (
+        "session_id long, session_title string, question_id long, question_text string, option_text string, "
+        "rating int, rating_count int, target_rating int"
+    ),
+    "event_attendee_fact": "event_id long, event_name string, registrant_count int, attendee_count int",
+    "attendee_session_fact": (
+        "session_id long, session_title string, event_total_attendee int, session_total_attendee int"
+    ),
+}
+
+
+def _schema(columns: str) -> StructType:
+    return StructType.fromDDL(f"{columns}, batch_id long")
+
 
-def layer_schemas(spark: SparkSession) -> dict[tuple[str, str], StructType]:
+def _rejects(columns: tuple[str, ...]) -> StructType:
+    return _schema(", ".join(f"{c} string" for c in (*columns, FILE_NAME)) + ", reasons array<string>")
+
+
+def layer_schemas() -> dict[tuple[str, str], StructType]:
     """(layer, table) -> schema for the raw, refined, rejects and trusted tables."""
-    tail = (StructField(FILE_NAME, StringType()), StructField("batch_id", LongType()))
-    raw = {
-        f.raw_table: StructType([*f.schema.fields, tail[0], *AUDIT_FIELDS, tail[1]]) for f in FEEDS
+    out = {
+        ("raw", f.raw_table): _schema(
+            ", ".join(f"{c} string" for c in (*f.columns, FILE_NAME)) + f", {_AUDIT}, is_processed boolean"
+        )
+        for f in FEEDS
     }
-    empty = {f.table: spark.createDataFrame([], StructType([*f.schema.fields, *tail])) for f in FEEDS}
-    ev_ok, ev_bad = refine_events(empty["feed_event"])
-    se_ok, se_bad = refine_sessions(empty["feed_session"])
-    rg_ok, rg_bad = refine_registrants(empty["feed_inperson"], empty["feed_virtual"], se_ok)
-    po_ok, po_bad = refine_polls(empty["feed_poll"])
-    ctx = RunContext("schema", dt.date(2000, 1, 1))
-    ids = {"refined_event": "event_id", "refined_session": "session_id", "refined_registrant": "attendee_id"}
-    out: dict[tuple[str, str], StructType] = {("raw", n): s for n, s in raw.items()}
-    reasons = F.array(F.lit("x"))
-    for name, ok, bad in (
-        ("refined_event", ev_ok, ev_bad.withColumnRenamed("missing", "reasons")),
-        ("refined_session", se_ok, se_bad.withColumnRenamed("missing", "reasons")),
-        ("refined_registrant", rg_ok, rg_bad),
-        ("refined_poll", po_ok, po_bad.withColumn("reasons", reasons)),
-    ):
-        if name in ids:
-            ok = ok.select(F.lit(0).cast("long").alias(ids[name]), *ok.columns)
-        out[("refined", name)] = restamp_audit(ok, ctx).drop("is_processed").schema
-        out[("rejects", name)] = bad.schema
-    model = trusted.TrustedModel(trusted.Refined(ev_ok, se_ok, rg_ok, po_ok))
-    for n in trusted.TRUSTED_TABLES:
-        out[("trusted", n)] = model.table(n).schema
+    for name, columns in _REFINED.items():
+        out["refined", name] = _schema(f"{columns}, {_AUDIT}")
+    by_name = {f.name: f.columns for f in FEEDS}
+    out["rejects", "refined_event"] = _rejects(by_name["event"])
+    out["rejects", "refined_session"] = _rejects(by_name["session"])
+    out["rejects", "refined_poll"] = _rejects(by_name["polling_questions"])
+    out["rejects", "refined_registrant"] = _rejects(
+        ("source", "registration_no", "email_address", "session_title", "login_time", "logout_time")
+    )
+    for name, columns in _TRUSTED.items():
+        out["trusted", name] = _schema(columns)
     return out
-
-

@@ -1,48 +1,51 @@
-"""Incremental batch loads: landing -> raw -> refined -> trusted, idempotently.
+"""Batch loads: landing -> raw -> refined -> trusted, idempotent and in any order.
 
 Warehouse layout under one root folder (any Hadoop file system path):
 
     raw/<table>/batch_id=<b>/           five string tables with audit columns
     refined/<table>/batch_id=<b>/       four typed tables
     rejects/<table>/batch_id=<b>/       refused rows with their reasons
-    trusted/<table>/batch_id=<b>/       bridges and facts
-    trusted/<dim>/snapshot=<b>/         dimension snapshot after batch b
-    ledger/files, ledger/batches        loaded file versions, completed batches
-
-A run loads every admitted batch not yet in the batch ledger, in ascending
-batch order. Each layer overwrites only the partitions of the batches it loads
-(dynamic partition overwrite), and the ledger row that marks a batch complete is
-written last. A run stopped at any point therefore leaves no completed batch
-half-written, and the next run redoes exactly the unfinished batches. Rows are
-"processed" once their batch is in the ledger; the flag is derived when reading,
-so raw data is never rewritten.
+    trusted/<table>/batch_id=<b>/       bridges, facts and dimension versions
+    ledger/files, ledger/batches        loaded file versions, batches held by each layer
+    ledger/ids, ledger/erased           highest ids given, people to keep out
+
+A dimension is stored as what each batch said about its keys; its current rows follow from the
+newest batches (``trusted_tables``). A load thus writes only the partitions of its own batches.
+
+A batch may arrive late, be delivered again in a corrected version, or lose the rows of erased
+people. Newer batches that rely on such rows are then derived again as well. The ledger opens
+a batch before its tables change and closes it after the last one is written, so a run that
+stops at any point is finished by the next. Rows are "processed" once the next layer holds their
+batch; the flag is derived when reading, so raw data isn't rewritten for it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from podium.context import RunContext
 from podium.operators.audit import add_audit, restamp_audit
 from podium.operators.keys import checkpoint_dir, index_rows
+from podium.operators.merge import latest_versions
 from podium.plans import refined as refined_ops
+from podium.plans.corrections import relying_batches
 from podium.plans.layers import layer_schemas
 from podium.plans.trusted import (
-    DIMENSIONS, TRUSTED_TABLES, Dimensions, Refined, TrustedModel, trusted_row_counts,
+    DIMENSION_KEYS, DIMENSIONS, TRUSTED_TABLES, Refined, Stored, TrustedModel, trusted_row_counts, with_event_names,
 )
 from podium.schemas import FEEDS, FILE_NAME, INPERSON, POLL, SESSION, EVENT, VIRTUAL
 from podium.sources.inputs import Inputs
-from podium.sources.landing import admitted_rows, admitted_files
+from podium.sources.landing import admitted_files, admitted_rows, new_files
 from podium.sources.landing_folder import LandingFolder
-from podium.sources.tables import overwrite_partitions
+from podium.sources.tables import path_exists, replace_batches, run_together
 
 RAW_TABLES = tuple(f.raw_table for f in FEEDS)
 REFINED_TABLES = ("refined_event", "refined_session", "refined_registrant", "refined_poll")
@@ -51,17 +54,17 @@ ID_COLUMNS = {
     "refined_session": "session_id",
     "refined_registrant": "attendee_id",
 }
+# The column that names a person in each raw table that holds people.
+PERSON_COLUMNS = {
+    INPERSON.raw_table: "registration_no",
+    VIRTUAL.raw_table: "registration_no",
+    POLL.raw_table: "attendee_registration_no",
+}
 
-BATCH_LEDGER_SCHEMA = StructType(
-    [
-        StructField("layer", StringType()),
-        StructField("batch_id", LongType()),
-        StructField("run_id", StringType()),
-        StructField("snapshot", LongType()),
-        StructField("completed_by", StringType()),
-        StructField("completed_at", TimestampType()),
-    ]
+BATCH_LEDGER = (
+    "layer string, batch_id long, seq long, held boolean, run_id string, completed_by string, completed_at timestamp"
 )
+FILE_LEDGER = "file_path string, size_bytes long, modified_at timestamp, loaded_at timestamp, batch_id long"
 
 
 class Stop(Exception):
@@ -76,40 +79,44 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
-    def exists(self, *parts: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(*parts))
-        return p.getFileSystem(conf).exists(p)
-
-    def read(self, *parts: str, schema: StructType | None = None) -> DataFrame | None:
-        """A table of the warehouse; with ``schema``, a missing or empty one reads empty."""
-        if self.exists(*parts):
-            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            return reader.parquet(self.path(*parts))
-        return None if schema is None else self.spark.createDataFrame([], schema)
+    def read(self, *parts: str, schema: StructType | str) -> DataFrame:
+        """A table of the warehouse; a missing or empty one reads empty."""
+        if path_exists(self.spark, self.path(*parts)):
+            return self.spark.read.schema(schema).parquet(self.path(*parts))
+        return self.spark.createDataFrame([], schema)
 
     # ------------------------------------------------------------ ledger
     def completed(self, layer: str) -> DataFrame:
-        """Ledger rows of the batches that ``layer`` holds in full."""
-        return self.read("ledger", "batches", schema=BATCH_LEDGER_SCHEMA).where(F.col("layer") == layer)
+        """A row per batch that ``layer`` holds in full, by its latest entry in the ledger.
+
+        ``first_by`` and ``first_at`` tell who loaded the batch first.
+        """
+        entry = F.struct("seq", "held", "completed_by", "completed_at")
+        rows = self.read("ledger", "batches", schema=BATCH_LEDGER).where(F.col("layer") == layer)
+        last = rows.groupBy("batch_id").agg(
+            F.max(entry).alias("last"), F.min(F.when(F.col("held"), entry)).alias("first")
+        )
+        return last.where("last.held").select(
+            "batch_id", "last.completed_by", "last.completed_at",
+            F.col("first.completed_by").alias("first_by"), F.col("first.completed_at").alias("first_at"),
+        )
 
     def completed_batches(self, layer: str) -> list[int]:
         """Ids of the batches that ``layer`` holds in full: one small value per batch."""
-        return sorted(r.batch_id for r in self.completed(layer).select("batch_id").distinct().collect())
-
-    def current_snapshot(self) -> int | None:
-        row = self.completed("trusted").agg(F.max("snapshot").alias("s")).first()
-        return None if row is None else row.s
-
-    def layer(
-        self, layer: str, name: str, batches: list[int] | None = None, schema: StructType | None = None
-    ) -> DataFrame | None:
-        """A per-batch table, restricted to ``batches`` (partition pruning)."""
-        df = self.read(layer, name, schema=schema)
-        if df is None or batches is None:
-            return df
-        return df.where(F.col("batch_id").isin(batches))
+        return sorted(r.batch_id for r in self.completed(layer).select("batch_id").collect())
+
+    def held(self, layer: str, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose batch ``layer`` holds in full."""
+        return rows.join(self.completed(layer).select("batch_id"), "batch_id", "left_semi")
+
+    def record(self, layers: Collection[str], batches: Collection[int], held: bool, run_id: str, ctx: RunContext) -> None:
+        """Enter in the ledger that ``layers`` hold ``batches`` in full, or no longer do."""
+        seq = 1 + (self.read("ledger", "batches", schema=BATCH_LEDGER).agg(F.max("seq")).first()[0] or 0)
+        rows = [(layer, b, seq, held, run_id, ctx.user, ctx.run_ts) for layer in layers for b in batches]
+        if rows:
+            self.spark.createDataFrame(rows, BATCH_LEDGER).coalesce(1).write.mode("append").parquet(
+                self.path("ledger", "batches")
+            )
 
 
 def _stamp(df: DataFrame, ctx: RunContext) -> DataFrame:
@@ -120,6 +127,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _person(column: str) -> Column:
+    """A registration number as the list of erased people keeps it."""
+    return F.sha2(F.col(column), 256).alias("person")
+
+
 class IncrementalLoad:
     """Loads admitted landing batches through every layer of a warehouse."""
 
@@ -137,46 +149,125 @@ class IncrementalLoad:
         self.ctx = ctx or RunContext.now()
         self.stop = stop or (lambda stage, batch: None)
         self.run_id = uuid.uuid4().hex
-        self.schemas = layer_schemas(spark)
+        self.schemas = layer_schemas()
+
+    def _replace(self, frames: dict[tuple[str, str], DataFrame], batches: Collection[int]) -> None:
+        """Make ``frames``, by layer and table, the content of ``batches``."""
+        run_together([partial(replace_batches, df, self.wh.path(*place), batches) for place, df in frames.items()])
+
+    def table(self, layer: str, name: str, batches: Collection[int] | None = None) -> DataFrame:
+        """A stored table, or its rows of ``batches`` (partition pruning)."""
+        df = self.wh.read(layer, name, schema=self.schemas[layer, name])
+        return df if batches is None else df.where(F.col("batch_id").isin(list(batches)))
 
     # ------------------------------------------------------------ planning
     def admitted_batches(self) -> list[int]:
         files = admitted_files(self.inputs.landing)
         return sorted(r.batch_id for r in files.select("batch_id").distinct().collect())
 
-    def pending(self, layer: str, limit: int | None = None) -> list[int]:
-        """Admitted batches that ``layer`` does not hold yet, at most the first ``limit``."""
-        done = set(self.wh.completed_batches(layer))
-        todo = [b for b in self.admitted_batches() if b not in done]
-        return todo[:limit] if limit else todo
+    def pending(self, layer: str, limit: int | None = None, newest_first: bool = False) -> list[int]:
+        """Admitted batches that ``layer`` does not hold, at most the first ``limit``."""
+        files = admitted_files(self.inputs.landing).select("batch_id").distinct()
+        todo = files.join(self.wh.completed(layer), "batch_id", "left_anti")
+        todo = todo.orderBy(F.desc("batch_id") if newest_first else "batch_id")
+        return sorted(r.batch_id for r in (todo.limit(limit) if limit else todo).collect())
+
+    def _set(self, batches: Collection[int], held: bool, *layers: str) -> None:
+        self.wh.record(layers, batches, held, self.run_id, self.ctx)
+
+    def complete(self, layer: str, batches: Collection[int]) -> None:
+        """Record that ``layer`` holds ``batches``; written after the layer's tables."""
+        self._set(batches, True, layer)
+
+    # ------------------------------------------------------------ corrections
+    def _people(self) -> DataFrame:
+        """Attendee rows of the refined layer, refused ones included."""
+        columns = ["registration_no", "email_address", "session_title", "batch_id"]
+        return _union([self.table(layer, "refined_registrant").select(*columns) for layer in ("refined", "rejects")])
+
+    def relying(self, batches: Collection[int], people: DataFrame | None = None) -> list[int]:
+        """Refined batches after the first of ``batches`` that rely on rows of these.
+
+        With ``people``, only on those attendee rows.
+        """
+        held = self.wh.completed("refined").where(~F.col("batch_id").isin(list(batches)))
+        if held.where(F.col("batch_id") > min(batches)).isEmpty():
+            return []
+        names = ("refined_event", "refined_session", "refined_poll")
+        events, sessions, polls = (self.table("refined", n) for n in names)
+        mine = F.col("batch_id").isin(list(batches)) & F.lit(people is None)
+        changed = Refined(
+            events.where(mine), sessions.where(mine), self._people().where(mine) if people is None else people, polls
+        )
+        others = Refined(events, sessions, self._people(), polls)
+        found = relying_batches(changed, others, min(batches))
+        return sorted(r.batch_id for r in found.join(held, "batch_id", "left_semi").collect())
+
+    def reopen_changed(self) -> None:
+        """Open batches of which a new version of a loaded file has arrived, and those that rely on them."""
+        seen = self.wh.read("ledger", "files", schema=FILE_LEDGER)
+        changed = self.wh.held("raw", new_files(admitted_files(self.inputs.landing), seen))
+        batches = sorted(r.batch_id for r in changed.select("batch_id").distinct().collect())
+        if batches:
+            self._set([*batches, *self.relying(batches)], False, "refined", "trusted")
+            self._set(batches, False, "raw")
+
+    def erase(self, people: DataFrame) -> None:
+        """Remove the people whose ``registration_no`` is in ``people`` from all layers, for good.
+
+        Later loads leave them out, too; for this, the warehouse keeps their numbers hashed. Rows
+        without a number stay. Asking again, or for an unknown number, changes nothing.
+        """
+        asked = people.where("registration_no is not null").select(_person("registration_no")).distinct()
+        known = self.wh.read("ledger", "erased", schema="person string")
+        asked.join(known, "person", "left_anti").write.mode("append").parquet(self.wh.path("ledger", "erased"))
+        erased = self.wh.read("ledger", "erased", schema="person string")
+        hits = [
+            self.table("raw", name).select("batch_id", _person(column)).join(erased, "person", "left_semi")
+            for name, column in PERSON_COLUMNS.items()
+        ]
+        batches = sorted(r.batch_id for r in _union(hits).select("batch_id").distinct().collect())
+        if not batches:
+            return
+        gone = self._people().withColumn("person", _person("registration_no")).join(erased, "person", "left_semi")
+        again = sorted({*batches, *self.relying(batches, gone)})
+        layers = {layer: set(self.wh.completed_batches(layer)) for layer in ("refined", "trusted")}
+        self._set(again, False, *layers)
+        self._replace({
+            ("raw", name): self._without_erased(name, self.table("raw", name, batches)) for name in PERSON_COLUMNS
+        }, batches)
+        self.run_layer("refined", [b for b in again if b in layers["refined"]])
+        self.run_layer("trusted", [b for b in again if b in layers["trusted"]])
+
+    def _without_erased(self, raw_table: str, rows: DataFrame) -> DataFrame:
+        if raw_table not in PERSON_COLUMNS or not path_exists(self.spark, self.wh.path("ledger", "erased")):
+            return rows
+        erased = self.wh.read("ledger", "erased", schema="person string")
+        return rows.join(erased, _person(PERSON_COLUMNS[raw_table]) == erased["person"], "left_anti")
 
     # ------------------------------------------------------------ layers
     def load_raw(self, batches: list[int]) -> None:
-        """Append feed rows of ``batches`` to the raw tables, once per batch."""
+        """Make the raw tables hold the feed rows of ``batches``, without erased people."""
+        frames = {}
         for feed in FEEDS:
             rows = admitted_rows(self.inputs.landing, self.inputs.feed(feed, batches))
             rows = rows.where(F.col("batch_id").isin(batches)).select(*feed.columns, FILE_NAME, "batch_id")
-            overwrite_partitions(add_audit(rows, self.ctx), self.wh.path("raw", feed.raw_table), "batch_id")
+            frames["raw", feed.raw_table] = add_audit(self._without_erased(feed.raw_table, rows), self.ctx)
         listing = self.inputs.landing.where(F.col("batch_id").isin(batches))
         versions = listing.select("file_path", "size_bytes", "modified_at", "batch_id").distinct()
-        overwrite_partitions(
-            versions.withColumn("loaded_at", self.ctx.ts_col()), self.wh.path("ledger", "files"), "batch_id"
-        )
-
-    def _raw(self, feed, batches: list[int]) -> DataFrame:
-        return self.wh.layer("raw", feed.raw_table, batches, self.schemas[("raw", feed.raw_table)])
+        frames["ledger", "files"] = versions.withColumn("loaded_at", self.ctx.ts_col())
+        self._replace(frames, batches)
 
     def refine(self, batches: list[int]) -> None:
         """Type the raw rows of ``batches`` into the refined tables and rejects."""
-        done = self.wh.completed_batches("refined")
-        events, ev_bad = refined_ops.refine_events(self._raw(EVENT, batches))
-        sessions, se_bad = refined_ops.refine_sessions(self._raw(SESSION, batches))
-        earlier = self.wh.layer("refined", "refined_session", done, self.schemas[("refined", "refined_session")])
-        pool = sessions if earlier is None else earlier.select(*sessions.columns).unionByName(sessions)
+        events, ev_bad = refined_ops.refine_events(self.table("raw", EVENT.raw_table, batches))
+        sessions, se_bad = refined_ops.refine_sessions(self.table("raw", SESSION.raw_table, batches))
+        others = self.table("refined", "refined_session").where(~F.col("batch_id").isin(batches))
+        pool = self.wh.held("refined", others).select(*sessions.columns).unionByName(sessions)
         people, people_bad = refined_ops.refine_registrants(
-            self._raw(INPERSON, batches), self._raw(VIRTUAL, batches), pool
+            self.table("raw", INPERSON.raw_table, batches), self.table("raw", VIRTUAL.raw_table, batches), pool
         )
-        polls, poll_bad = refined_ops.refine_polls(self._raw(POLL, batches))
+        polls, poll_bad = refined_ops.refine_polls(self.table("raw", POLL.raw_table, batches))
         poll_reasons = F.array_compact(
             F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in sorted(
                 ("attendee_registration_no", "poll_question", "session_title"))])
@@ -187,105 +278,109 @@ class IncrementalLoad:
             "refined_registrant": (people, people_bad),
             "refined_poll": (polls, poll_bad.withColumn("reasons", poll_reasons)),
         }
+        frames = {}
         for name, (ok, bad) in outputs.items():
             if name in ID_COLUMNS:
-                ok = self._with_ids(name, ok, done)
-            ok = _stamp(ok, self.ctx)
-            self.schemas[("refined", name)] = ok.schema
-            overwrite_partitions(ok, self.wh.path("refined", name), "batch_id")
-            keep = [c for c in bad.columns if c not in ("create_user", "create_date", "modified_user",
-                                                          "modified_date", "is_processed")]
-            overwrite_partitions(bad.select(*keep), self.wh.path("rejects", name), "batch_id")
-
-    def _with_ids(self, name: str, rows: DataFrame, done: list[int]) -> DataFrame:
-        """Row ids after the highest id of completed batches; stable on a rerun."""
-        col = ID_COLUMNS[name]
-        old = self.wh.layer("refined", name, done, self.schemas[("refined", name)])
-        top = old.agg(F.max(col)).first()[0] or 0
-        out = index_rows(rows, col, top + 1)
-        return out.select(col, *rows.columns)
-
-    def _refined(self, batches: list[int]) -> Refined:
-        drop = ["create_user", "create_date", "modified_user", "modified_date", *ID_COLUMNS.values()]
-
-        def get(name):
-            df = self.wh.layer("refined", name, batches, schema=self.schemas.get(("refined", name)))
-            return df.drop(*[c for c in drop if c in df.columns])
+                ok = self._with_ids(name, ok, batches)
+            frames["refined", name], frames["rejects", name] = _stamp(ok, self.ctx), bad
+        self._replace({place: df.select(*self.schemas[place].names) for place, df in frames.items()}, batches)
 
-        return Refined(get("refined_event"), get("refined_session"), get("refined_registrant"), get("refined_poll"))
+    def _with_ids(self, name: str, rows: DataFrame, batches: list[int]) -> DataFrame:
+        """Row ids after the highest id of the other batches."""
+        col = ID_COLUMNS[name]
+        others = self.table("refined", name).where(~F.col("batch_id").isin(batches))
+        return index_rows(rows, col, (others.agg(F.max(col)).first()[0] or 0) + 1)
 
-    def _prior(self) -> Dimensions | None:
-        snap = self.wh.current_snapshot()
-        if snap is None:
-            return None
-        dims = [self.wh.read("trusted", d, f"snapshot={snap}", schema=self.schemas[("trusted", d)]) for d in DIMENSIONS]
-        return Dimensions(*dims)
+    def _stored(self, batches: list[int]) -> Stored:
+        """Dimension versions of the trusted layer, for loading ``batches``."""
+        known = {d: self.table("trusted", d) for d in DIMENSIONS}
+        valid = {d: self.wh.held("trusted", v.where(~F.col("batch_id").isin(batches))) for d, v in known.items()}
+        ids = self.wh.read("ledger", "ids", schema="dimension string, top_id long")
+        top = {r[0]: r[1] for r in ids.groupBy("dimension").agg(F.max("top_id")).collect()}
+        return Stored(known, valid, top)
 
     def build_trusted(self, batches: list[int]) -> None:
-        """Merge ``batches`` into the dimensions; write their bridges and facts."""
-        model = TrustedModel(self._refined(batches), self._prior())
-        snap = max(batches)
-        for d in DIMENSIONS:
-            model.table(d).write.mode("overwrite").parquet(self.wh.path("trusted", d, f"snapshot={snap}"))
-        for i, name in enumerate(TRUSTED_TABLES[len(DIMENSIONS):]):
-            overwrite_partitions(model.table(name), self.wh.path("trusted", name), "batch_id")
-            if i == 0:
-                self.stop("trusted", snap)
-
-    def complete(self, layer: str, batches: list[int]) -> None:
-        """Record that ``layer`` holds ``batches``; written after the layer's tables."""
-        rows = [(layer, b, self.run_id, max(batches), self.ctx.user, self.ctx.run_ts) for b in batches]
-        self.spark.createDataFrame(rows, BATCH_LEDGER_SCHEMA).write.mode("append").parquet(
-            self.wh.path("ledger", "batches")
-        )
+        """Write what ``batches`` say about the dimensions, and their bridges and facts."""
+        model = TrustedModel(Refined(*[self.table("refined", n, batches) for n in REFINED_TABLES]), self._stored(batches))
+        ids = [
+            model.versions(d).agg(F.max(DIMENSION_KEYS[d][0]).alias("top_id")).select(F.lit(d).alias("dimension"), "top_id")
+            for d in DIMENSIONS
+        ]
+        _union(ids).where("top_id is not null").coalesce(1).write.mode("append").parquet(self.wh.path("ledger", "ids"))
+        frames = {("trusted", name): model.table(name) for name in TRUSTED_TABLES[len(DIMENSIONS):]}
+        loaded = self.wh.read("ledger", "batches", schema=BATCH_LEDGER).where("layer = 'trusted' and held")
+        loaded = loaded.groupBy("batch_id").agg(F.min(F.struct("seq", "completed_by", "completed_at")).alias("load"))
+        for name in DIMENSIONS:
+            frames["trusted", name] = model.versions(name).join(loaded, "batch_id", "left").withColumns({
+                "create_user": F.coalesce("load.completed_by", self.ctx.user_col()),
+                "create_date": F.coalesce(F.to_date("load.completed_at"), self.ctx.date_col()),
+            }).drop("load")
+        first = next(iter(frames))
+        self._replace({first: frames.pop(first)}, batches)
+        self.stop("trusted", max(batches))
+        self._replace(frames, batches)
 
     # ------------------------------------------------------------ runs
-    def run(self, batches_per_run: int | None = None) -> list[int]:
-        """Load pending admitted batches (all, or the first ``batches_per_run``)."""
-        batches = self.pending("trusted", batches_per_run)
+    def run(self, batches_per_run: int | None = None, newest_first: bool = False) -> list[int]:
+        """Load pending admitted batches (all, or the first ``batches_per_run``).
+
+        Newer batches that rely on them are derived again in the same run.
+        """
+        self.reopen_changed()
+        batches = self.pending("trusted", batches_per_run, newest_first)
         if not batches:
             return []
         self.run_layer("raw", batches)
         self.stop("raw", max(batches))
-        self.run_layer("refined", batches)
+        again = self.run_layer("refined", batches)
         self.stop("refined", max(batches))
-        self.build_trusted(batches)
-        self.complete("trusted", batches)
+        self.run_layer("trusted", sorted({*batches, *again}))
         return batches
 
-    def run_layer(self, layer: str, batches: list[int]) -> None:
-        """Bring those of ``batches`` into the raw or refined layer that it lacks."""
+    def run_layer(self, layer: str, batches: list[int]) -> list[int]:
+        """Bring those of ``batches`` into a layer that it lacks.
+
+        Returns the other batches that had to be refined again because they rely on these.
+        """
         done = set(self.wh.completed_batches(layer))
         new = [b for b in batches if b not in done]
-        if new:
-            (self.load_raw if layer == "raw" else self.refine)(new)
-            self.complete(layer, new)
+        again: list[int] = []
+        if not new:
+            return again
+        if layer == "raw":
+            self.load_raw(new)
+        elif layer == "trusted":
+            self.build_trusted(new)
+        else:
+            self.refine(new)
+            again = self.relying(new)
+            if again:
+                self._set(again, False, "refined", "trusted")
+                self.refine(again)
+        self.complete(layer, [*new, *again])
+        return again
 
     def run_until_done(self, batches_per_run: int | None = None) -> None:
         while self.run(batches_per_run):
             pass
 
     # ------------------------------------------------------------ reports
+    def _counts(self, layer: str, name: str, held_by: str) -> DataFrame:
+        rows = self.wh.held(held_by, self.table(layer, name))
+        return rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
+
     def raw_counts(self) -> DataFrame:
-        done = self.wh.completed_batches("raw")
-        frames = []
-        for t in RAW_TABLES:
-            df = self.wh.layer("raw", t, done, self.schemas[("raw", t)])
-            if df is not None:
-                frames.append(df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
-                              .select(F.lit(t).alias("raw_table"), "batch_id", "row_count"))
-        return _union(frames)
+        return _union([
+            self._counts("raw", t, "raw").select(F.lit(t).alias("raw_table"), "batch_id", "row_count")
+            for t in RAW_TABLES
+        ])
 
     def refined_counts(self) -> DataFrame:
-        done = self.wh.completed_batches("refined")
         frames = []
         for t in REFINED_TABLES:
-            ok = self.wh.layer("refined", t, done, self.schemas[("refined", t)])
-            bad = self.wh.layer("rejects", t, done, self.schemas[("rejects", t)])
-            a = ok.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
-            r = bad.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected_count"))
+            bad = self._counts("rejects", t, "refined").withColumnRenamed("row_count", "rejected_count")
             frames.append(
-                a.join(r, "batch_id", "full_outer").select(
+                self._counts("refined", t, "refined").join(bad, "batch_id", "full_outer").select(
                     F.lit(t).alias("refined_table"),
                     "batch_id",
                     F.coalesce("row_count", F.lit(0)).alias("row_count"),
@@ -294,16 +389,25 @@ class IncrementalLoad:
             )
         return _union(frames)
 
+    def dimension(self, name: str) -> DataFrame:
+        """Current rows of a stored dimension, with who created and who last changed each, and when."""
+        id_col, keys, attrs = DIMENSION_KEYS[name]
+        versions = self.wh.held("trusted", self.table("trusted", name)).withColumns(
+            {"modified_user": F.col("create_user"), "modified_date": F.col("create_date")}
+        )
+        rows = latest_versions(
+            versions, (id_col, *keys), (*attrs, "modified_user", "modified_date"), ("create_user", "create_date")
+        )
+        changed = F.col("first_batch_id") < F.col("last_batch_id")
+        return rows.withColumns({c: F.when(changed, F.col(c)) for c in ("modified_user", "modified_date")})
+
     def trusted_tables(self) -> dict[str, DataFrame]:
-        """The current trusted tables: the latest snapshot of each dimension."""
-        done = self.wh.completed_batches("trusted")
-        snap = self.wh.current_snapshot()
-        out = {}
-        for name in TRUSTED_TABLES:
-            if name in DIMENSIONS:
-                out[name] = self.wh.read("trusted", name, f"snapshot={snap}", schema=self.schemas[("trusted", name)])
-            else:
-                out[name] = self.wh.layer("trusted", name, done, self.schemas[("trusted", name)])
+        """The trusted tables as they stand: current dimension rows, bridges and facts."""
+        out = {
+            name: self.dimension(name) if name in DIMENSIONS else self.wh.held("trusted", self.table("trusted", name))
+            for name in TRUSTED_TABLES
+        }
+        out["registrant_dim"] = with_event_names(out["registrant_dim"], self.table("trusted", "event_dim"))
         return out
 
     def layer_counts(self) -> DataFrame:
@@ -322,14 +426,13 @@ class IncrementalLoad:
     def processed_view(self, layer: str, name: str) -> DataFrame:
         """A layer table with is_processed, modified_user and modified_date derived
         from the batch ledger: rows are processed once the next layer holds their batch."""
-        df = self.wh.read(layer, name, schema=self.schemas[(layer, name)])
         led = self.wh.completed({"raw": "refined", "refined": "trusted"}[layer]).select(
             "batch_id",
             F.lit(True).alias("__done"),
             F.col("completed_by").alias("__by"),
             F.to_date("completed_at").alias("__on"),
-        ).dropDuplicates(["batch_id"])
-        j = df.join(led, "batch_id", "left")
+        )
+        j = self.table(layer, name).join(led, "batch_id", "left")
         done = F.coalesce("__done", F.lit(False))
         return j.withColumns(
             {
@@ -355,7 +458,7 @@ class IncrementalLoad:
 # ---------------------------------------------------------------- jobs
 
 
-def _fresh_warehouse(spark: SparkSession, name: str) -> str:
+def fresh_warehouse(spark: SparkSession, name: str) -> str:
     """A new folder under the shared checkpoint folder for a self-contained run."""
     return f"{checkpoint_dir(spark).rstrip('/')}/warehouse-{name}-{uuid.uuid4().hex}"
 
@@ -369,14 +472,14 @@ def load_raw_feeds(spark: SparkSession, root: str, warehouse: str | None = None)
 
     Loading twice changes nothing: the second run finds every batch complete.
     """
-    load = IncrementalLoad(spark, root, warehouse or _fresh_warehouse(spark, "raw"), _context())
+    load = IncrementalLoad(spark, root, warehouse or fresh_warehouse(spark, "raw"), _context())
     load.run_layer("raw", load.pending("raw"))
     return load.raw_counts()
 
 
 def refine_raw_feeds(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Type raw rows into the refined tables; accepted and rejected rows per batch."""
-    load = IncrementalLoad(spark, root, warehouse or _fresh_warehouse(spark, "refined"), _context())
+    load = IncrementalLoad(spark, root, warehouse or fresh_warehouse(spark, "refined"), _context())
     batches = load.pending("refined")
     load.run_layer("raw", batches)
     load.run_layer("refined", batches)
@@ -387,7 +490,7 @@ def incremental_batch_load(
     spark: SparkSession, root: str, warehouse: str | None = None, batches_per_run: int | None = None
 ) -> DataFrame:
     """Carry every admitted batch through all layers; rows per layer and table."""
-    load = IncrementalLoad(spark, root, warehouse or _fresh_warehouse(spark, "load"), _context())
+    load = IncrementalLoad(spark, root, warehouse or fresh_warehouse(spark, "load"), _context())
     load.run_until_done(batches_per_run)
     return load.layer_counts()
 
@@ -411,7 +514,7 @@ def resume_after_stop(spark: SparkSession, root: str, warehouse: str | None = No
     after writing part of the last batch's trusted tables; the third resumes and
     must finish with the tables an uninterrupted load gives.
     """
-    wh = warehouse or _fresh_warehouse(spark, "resume")
+    wh = warehouse or fresh_warehouse(spark, "resume")
     first = IncrementalLoad(spark, root, wh, _context())
     batches = first.pending("trusted")
     if len(batches) > 1:

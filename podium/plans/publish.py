@@ -137,7 +137,7 @@ def create_layer_tables(spark: SparkSession, root: str, warehouse: str | None =
     wh = warehouse or _scratch(spark, "layers")
     created = []
     by_layer: dict[str, dict[str, StructType]] = {}
-    for (layer, name), schema in layer_schemas(spark).items():
+    for (layer, name), schema in layer_schemas().items():
         if layer != "rejects":
             by_layer.setdefault(layer, {})[name] = schema
     for layer, tables in by_layer.items():

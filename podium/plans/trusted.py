@@ -1,10 +1,10 @@
 """Trusted layer: four dimensions, two bridges and four facts, batch by batch.
 
-The model is computed declaratively for any set of new batches on top of prior
-dimension snapshots. "As of batch b" lookups (which session a title names, which
+The model is computed declaratively for any set of batches beside the dimension versions
+that other batches have stored. "As of batch b" lookups (which session a title names, which
 registrant a registration number names) join the per-batch versions of a
-dimension with a range condition on the batch, so merging several batches in one
-run gives exactly what merging them one run at a time gives.
+dimension with a range condition on the batch. Loading several batches in one
+run, one by one or out of order therefore gives the same rows.
 
 Rules kept from the original model and made explicit here:
 - names, titles, addresses and roles are lower-cased (not trimmed) before keys;
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.times import stamp_on_date
 from podium.operators.keys import materialise
-from podium.operators.merge import merge_dimension
+from podium.operators.merge import batch_versions, latest_versions, with_ids
 from podium.plans import refined as refined_ops
 from podium.schemas import EVENT, INPERSON, POLL, RATING_QUESTION, SESSION, TARGET_RATING, VIRTUAL
 from podium.sources.inputs import Inputs
@@ -59,6 +59,13 @@ TRUSTED_TABLES = (
     "satisfaction_rating", "event_attendee_fact", "attendee_session_fact",
 )
 DIMENSIONS = TRUSTED_TABLES[:4]
+# Id column, business key and attributes of each dimension.
+DIMENSION_KEYS = {
+    "event_dim": ("event_id", EVENT_KEY, EVENT_ATTRS),
+    "session_dim": ("session_id", SESSION_KEY, SESSION_ATTRS),
+    "registrant_dim": ("attendee_id", REGISTRANT_KEY, REGISTRANT_ATTRS),
+    "question_dim": ("question_id", QUESTION_KEY, ()),
+}
 FUNNEL_STAGES = ("registrants", "attendees", "poll_respondents", "rating_respondents")
 
 # A poll option read as a whole integer ('4.5', letters and NULL read as NULL).
@@ -76,13 +83,16 @@ class Refined:
 
 
 @dataclass(frozen=True)
-class Dimensions:
-    """Dimension snapshots after the last merged batch (columns as built here)."""
+class Stored:
+    """Dimension versions of earlier loads, by dimension.
 
-    event_dim: DataFrame
-    session_dim: DataFrame
-    registrant_dim: DataFrame
-    question_dim: DataFrame
+    ``known`` holds all of them, so that keys keep their ids. ``valid`` leaves out the batches
+    that are being loaded. ``top_ids`` has the highest id ever given, also to keys since gone.
+    """
+
+    known: dict[str, DataFrame]
+    valid: dict[str, DataFrame]
+    top_ids: dict[str, int]
 
 
 def _lower(*names: str) -> dict[str, Column]:
@@ -103,11 +113,45 @@ def _as_int(c: Column) -> Column:
 
 
 class TrustedModel:
-    """The trusted tables for ``batches`` merged on top of ``prior`` dimensions."""
+    """The trusted tables of ``batches``, given the dimension versions stored by others."""
 
-    def __init__(self, batches: Refined, prior: Dimensions | None = None):
+    def __init__(self, batches: Refined, stored: Stored | None = None):
         self.new = batches
-        self.prior = prior
+        self.stored = stored
+
+    # ------------------------------------------------------------ dimensions
+    def versions(self, name: str) -> DataFrame:
+        """What the batches say about a dimension: a row per key and batch, with its id."""
+        return getattr(self, name.replace("_dim", "_versions"))
+
+    def _versions(self, name: str, rows: DataFrame) -> DataFrame:
+        id_col, keys, attrs = DIMENSION_KEYS[name]
+        known = self.stored.known[name] if self.stored else None
+        top = self.stored.top_ids.get(name, 0) if self.stored else 0
+        return _keep(with_ids(batch_versions(rows, keys, attrs), known, keys, id_col, top))
+
+    def history(self, name: str) -> DataFrame:
+        """All versions of a dimension that count, stored ones included."""
+        new = self.versions(name)
+        return self.stored.valid[name].select(*new.columns).unionByName(new) if self.stored else new
+
+    @cached_property
+    def event_dim(self) -> DataFrame:
+        return current_rows("event_dim", self.history("event_dim")).select(*EVENT_DIM_COLUMNS)
+
+    @cached_property
+    def session_dim(self) -> DataFrame:
+        return current_rows("session_dim", self.history("session_dim")).select(*SESSION_DIM_COLUMNS)
+
+    @cached_property
+    def registrant_dim(self) -> DataFrame:
+        return with_event_names(
+            current_rows("registrant_dim", self.history("registrant_dim")), self.history("event_dim")
+        ).select(*REGISTRANT_DIM_COLUMNS)
+
+    @cached_property
+    def question_dim(self) -> DataFrame:
+        return current_rows("question_dim", self.history("question_dim")).select(*QUESTION_DIM_COLUMNS)
 
     # ------------------------------------------------------------ events
     @cached_property
@@ -118,22 +162,15 @@ class TrustedModel:
         return ev.select(*EVENT_KEY, *EVENT_ATTRS, "batch_id")
 
     @cached_property
-    def event_dim(self) -> DataFrame:
-        prior = self.prior.event_dim if self.prior else None
-        return _keep(merge_dimension(prior, self.event_rows, EVENT_KEY, EVENT_ATTRS, "event_id").select(
-            *EVENT_DIM_COLUMNS
-        ))
+    def event_versions(self) -> DataFrame:
+        return self._versions("event_dim", self.event_rows)
 
     @cached_property
     def only_event(self) -> DataFrame:
         """batch_id -> event_id for batches whose refined events hold one event."""
-        keys = self.event_rows.select("batch_id", *EVENT_KEY).distinct()
-        single = keys.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("n"), F.max(F.struct(*EVENT_KEY)).alias("k")
-        ).where(F.col("n") == 1)
-        single = single.select("batch_id", *[F.col(f"k.{c}").alias(c) for c in EVENT_KEY])
-        ids = self.event_dim.select("event_id", *EVENT_KEY)
-        return single.join(ids, list(EVENT_KEY)).select("batch_id", F.col("event_id").alias("only_event_id"))
+        return self.event_versions.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("n"), F.max("event_id").alias("only_event_id")
+        ).where(F.col("n") == 1).drop("n")
 
     # ------------------------------------------------------------ sessions
     @cached_property
@@ -155,14 +192,8 @@ class TrustedModel:
         )
         s = s.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
         need = s.select("event_name", "session_date", "batch_id").distinct()
-        cand = self.event_dim.select("event_id", "event_name", "start_date", "end_date", "first_batch_id")
-        known = F.col("first_batch_id") <= F.col("batch_id")
-        if self.prior is not None:
-            # Events of earlier loads are known, also to a batch with a lower id that comes late.
-            loaded = self.prior.event_dim.select("event_id", F.lit(True).alias("loaded"))
-            cand = cand.join(loaded, "event_id", "left")
-            known |= F.col("loaded")
-        j = need.join(cand, "event_name").where(known)
+        cand = self.history("event_dim").groupBy("event_id", *EVENT_KEY).agg(F.min("batch_id").alias("first_batch_id"))
+        j = need.join(cand, "event_name").where(F.col("first_batch_id") <= F.col("batch_id"))
         best = F.when(
             F.col("start_date") <= F.col("session_date"),
             F.struct("start_date", "end_date", "event_id"),
@@ -181,43 +212,27 @@ class TrustedModel:
         return s.join(resolved, ["event_name", "session_date", "batch_id"])
 
     @cached_property
-    def session_dim(self) -> DataFrame:
-        prior = self.prior.session_dim if self.prior else None
-        return _keep(merge_dimension(
-            prior, self.session_rows, SESSION_KEY, SESSION_ATTRS, "session_id"
-        ).select(*SESSION_DIM_COLUMNS))
-
-    @cached_property
-    def session_history(self) -> DataFrame:
-        """(session key, batch, event_id): one version per key and batch it arrived in."""
-        new = (
-            self.session_rows.groupBy(*SESSION_KEY, "batch_id")
-            .agg(F.max(F.struct(*SESSION_ATTRS)).alias("v"))
-            .select(*SESSION_KEY, "batch_id", F.col("v.event_id").alias("event_id"))
-        )
-        if self.prior is None:
-            return new
-        old = self.prior.session_dim.select(
-            *SESSION_KEY, F.col("last_batch_id").alias("batch_id"), "event_id"
-        )
-        return old.unionByName(new)
+    def session_versions(self) -> DataFrame:
+        return self._versions("session_dim", self.session_rows)
 
     def resolve_titles(self, titles: DataFrame) -> DataFrame:
         """(title, batch_id) -> session_id, session_title, event_id as of that batch.
 
         ``titles`` holds lower-cased titles in column ``title``. Unresolved titles
-        are absent from the result.
+        are absent from the result, which is stored: so Spark can split a title that
+        carries a large share of the rows it is joined to.
         """
         need = titles.select("title", "batch_id").distinct()
-        hist = self.session_history.select(
-            F.col("session_title").alias("title"), "session_date", F.col("batch_id").alias("vb"), "event_id"
+        hist = self.history("session_dim").select(
+            F.col("session_title").alias("title"), "session_date", "session_id",
+            F.col("batch_id").alias("vb"), "event_id",
         )
         j = need.join(hist, "title").where(F.col("vb") <= F.col("batch_id"))
         per_key = j.groupBy("title", "batch_id", "session_date").agg(
-            F.max(F.struct("vb", "event_id")).alias("v")
+            F.max(F.struct("vb", "event_id", "session_id")).alias("v")
         )
         is_last = F.col("v.vb") == F.col("batch_id")
-        cand = F.struct("session_date", F.col("v.event_id").alias("event_id"))
+        cand = F.struct("session_date", "v.event_id", "v.session_id")
         per_title = per_key.groupBy("title", "batch_id").agg(
             F.count(F.lit(1)).alias("n"),
             F.count(F.when(is_last, 1)).alias("n_last"),
@@ -226,28 +241,18 @@ class TrustedModel:
         )
         chosen = F.when(F.col("n") == 1, F.col("any")).when(F.col("n_last") == 1, F.col("own"))
         picked = per_title.select("title", "batch_id", chosen.alias("c")).where(F.col("c").isNotNull())
-        picked = picked.select(
-            "title",
-            "batch_id",
-            F.col("c.session_date").alias("session_date"),
-            F.col("c.event_id").alias("event_id"),
-        )
-        ids = self.session_dim.select(
-            "session_id", F.col("session_title").alias("title"), "session_date"
-        )
-        return picked.join(ids, ["title", "session_date"]).select(
-            "title", "batch_id", "session_id", F.col("title").alias("session_title"), "event_id"
-        )
+        return _keep(picked.select(
+            "title", "batch_id", "c.session_id", F.col("title").alias("session_title"), "c.event_id"
+        ))
 
     # ------------------------------------------------------------ registrants
     @cached_property
     def registrant_rows(self) -> DataFrame:
         """Refined registrant rows with their event; rows with no event are left out."""
-        r = self.new.registrants.withColumns(_lower("first_name", "last_name", "job_role", "state"))
+        r = self.new.registrants.select(*refined_ops.REGISTRANT_OUT)
+        r = r.withColumns(_lower("first_name", "last_name", "job_role", "state"))
         r = r.withColumn("title", F.lower("session_title")).drop("session_title")
         res = self.resolve_titles(r.where(F.col("title").isNotNull()).select("title", "batch_id"))
-        # One row per (title, batch): broadcast when its size allows, so a title
-        # carrying a large share of all rows never concentrates in one shuffle task.
         res = res.withColumnRenamed("event_id", "session_event_id")
         r = r.join(res, ["title", "batch_id"], "left")
         r = r.join(self.only_event, "batch_id", "left")
@@ -255,55 +260,34 @@ class TrustedModel:
         return _keep(r.where(F.col("event_id").isNotNull()).drop("only_event_id"))
 
     @cached_property
-    def registrant_dim(self) -> DataFrame:
-        prior = self.prior.registrant_dim.drop("event_name") if self.prior else None
-        dim = merge_dimension(
-            prior, self.registrant_rows, REGISTRANT_KEY, REGISTRANT_ATTRS, "attendee_id"
-        )
-        names = self.event_dim.select("event_id", "event_name")
-        return _keep(dim.join(names, "event_id", "left").select(*REGISTRANT_DIM_COLUMNS))
+    def registrant_versions(self) -> DataFrame:
+        return self._versions("registrant_dim", self.registrant_rows)
 
     @cached_property
-    def registrant_ids(self) -> DataFrame:
-        return self.registrant_dim.select("attendee_id", *REGISTRANT_KEY)
+    def registered(self) -> DataFrame:
+        """Registrant rows with their attendee_id."""
+        ids = self.registrant_versions.select("attendee_id", *REGISTRANT_KEY, "batch_id")
+        return self.registrant_rows.join(ids, [*REGISTRANT_KEY, "batch_id"])
 
     @cached_property
     def registrant_history(self) -> DataFrame:
         """(attendee_id, event_id, registration_no) valid over batches [vb, next_vb)."""
-        new = (
-            self.registrant_rows.groupBy(*REGISTRANT_KEY, "batch_id")
-            .agg(F.max(F.struct(*REGISTRANT_ATTRS)).alias("v"))
-            .select(*REGISTRANT_KEY, "batch_id", F.col("v.registration_no").alias("registration_no"))
-            .join(self.registrant_ids, list(REGISTRANT_KEY))
-            .select("attendee_id", "event_id", "registration_no", "batch_id")
-        )
-        if self.prior is not None:
-            old = self.prior.registrant_dim.select(
-                "attendee_id", "event_id", "registration_no", F.col("last_batch_id").alias("batch_id")
-            )
-            new = old.unionByName(new)
         nxt = F.lead("batch_id").over(Window.partitionBy("attendee_id").orderBy("batch_id"))
-        return new.select(
+        return self.history("registrant_dim").select(
             "attendee_id", "event_id", "registration_no", F.col("batch_id").alias("vb"), nxt.alias("next_vb")
         )
 
     # ------------------------------------------------------------ questions
     @cached_property
-    def question_dim(self) -> DataFrame:
-        prior = self.prior.question_dim if self.prior else None
+    def question_versions(self) -> DataFrame:
         rows = self.new.polls.select(F.col("poll_question").alias("question_text"), "batch_id")
-        return _keep(merge_dimension(prior, rows, QUESTION_KEY, (), "question_id").select(
-            *QUESTION_DIM_COLUMNS
-        ))
+        return self._versions("question_dim", rows)
 
     # ------------------------------------------------------------ bridges
     @cached_property
     def attendance(self) -> DataFrame:
         """Registrant rows whose title resolved, with their attendee_id."""
-        # Built on checkpointed frames, so the plan stays shallow without its own.
-        return self.registrant_rows.where(F.col("session_id").isNotNull()).join(
-            self.registrant_ids, list(REGISTRANT_KEY)
-        )
+        return self.registered.where(F.col("session_id").isNotNull())
 
     @cached_property
     def attendee_session_bridge(self) -> DataFrame:
@@ -316,8 +300,8 @@ class TrustedModel:
     def answers(self) -> DataFrame:
         """Refined poll rows with question_id and their resolved session."""
         p = self.new.polls.withColumn("title", F.lower("session_title"))
-        qid = self.question_dim.select("question_id", F.col("question_text").alias("poll_question"))
-        p = p.join(qid, "poll_question")
+        qid = self.question_versions.select("question_id", F.col("question_text").alias("poll_question"), "batch_id")
+        p = p.join(qid, ["poll_question", "batch_id"])
         res = self.resolve_titles(p.select("title", "batch_id"))
         return p.drop("session_title").join(res, ["title", "batch_id"])
 
@@ -356,67 +340,49 @@ class TrustedModel:
     # ------------------------------------------------------------ facts
     @cached_property
     def session_poll_fact(self) -> DataFrame:
-        counts = self.answers.groupBy("batch_id", "question_id", "session_id").agg(
-            F.count(F.lit(1)).cast("int").alias("question_response_count")
-        )
-        q = self.question_dim.select("question_id", "question_text")
-        s = self.session_dim.select("session_id", "session_title")
-        return counts.join(q, "question_id").join(s, "session_id").select(
-            "batch_id", "question_id", "question_text", "session_id", "session_title",
-            "question_response_count",
-        )
+        return self.answers.groupBy(
+            "batch_id", "question_id", F.col("poll_question").alias("question_text"), "session_id", "session_title"
+        ).agg(F.count(F.lit(1)).cast("int").alias("question_response_count"))
 
     @cached_property
     def satisfaction_rating(self) -> DataFrame:
         r = self.answers.where(F.col("poll_question") == F.lit(RATING_QUESTION))
-        hist = r.groupBy("batch_id", "session_id", "question_id", "option_text").agg(
+        hist = r.groupBy("batch_id", "session_id", "session_title", "question_id", "poll_question", "option_text").agg(
             F.min(_as_int(F.col("poll_option"))).alias("rating"),
             F.count("option_text").cast("int").alias("rating_count"),
         )
-        q = self.question_dim.select("question_id", "question_text")
-        s = self.session_dim.select("session_id", "session_title")
-        return hist.join(q, "question_id").join(s, "session_id").select(
-            "batch_id", "session_id", "session_title", "question_id", "question_text",
+        return hist.select(
+            "batch_id", "session_id", "session_title", "question_id", F.col("poll_question").alias("question_text"),
             "option_text", "rating", "rating_count", F.lit(TARGET_RATING).alias("target_rating"),
         )
 
     @cached_property
     def event_attendee_fact(self) -> DataFrame:
-        touched = (
-            self.registrant_rows.join(self.registrant_ids, list(REGISTRANT_KEY))
-            .select("batch_id", "event_id", "attendee_id")
-            .distinct()
-            .groupBy("batch_id", "event_id")
-            .agg(F.count(F.lit(1)).cast("int").alias("registrant_count"))
-        )
-        attended = (
-            self.attendance.select("batch_id", "event_id", "attendee_id")
-            .distinct()
-            .groupBy("batch_id", "event_id")
-            .agg(F.count(F.lit(1)).cast("int").alias("attendee_count"))
+        people = self.registered.groupBy("batch_id", "event_id", "attendee_id").agg(
+            F.max(F.col("session_id").isNotNull()).alias("attended")
         )
-        names = self.event_dim.select("event_id", "event_name")
-        return touched.join(attended, ["batch_id", "event_id"]).join(names, "event_id").select(
+        counts = people.groupBy("batch_id", "event_id").agg(
+            F.count(F.lit(1)).cast("int").alias("registrant_count"),
+            F.count_if("attended").cast("int").alias("attendee_count"),
+        ).where(F.col("attendee_count") > 0)
+        return with_event_names(counts, self.history("event_dim")).select(
             "batch_id", "event_id", "event_name", "registrant_count", "attendee_count"
         )
 
     @cached_property
     def attendee_session_fact(self) -> DataFrame:
-        per_session = self.attendance.groupBy("batch_id", "session_id").agg(
-            F.count(F.lit(1)).cast("int").alias("session_total_attendee")
+        per_session = self.attendance.groupBy("batch_id", "session_id", "session_title").agg(
+            F.count(F.lit(1)).alias("rows")
         )
-        per_batch = self.attendance.groupBy("batch_id").agg(
-            F.count(F.lit(1)).cast("int").alias("event_total_attendee")
-        )
-        s = self.session_dim.select("session_id", "session_title")
-        return per_session.join(per_batch, "batch_id").join(s, "session_id").select(
-            "batch_id", "session_id", "session_title", "event_total_attendee", "session_total_attendee"
+        total = F.sum("rows").over(Window.partitionBy("batch_id"))
+        return per_session.select(
+            "batch_id", "session_id", "session_title", total.cast("int").alias("event_total_attendee"),
+            F.col("rows").cast("int").alias("session_total_attendee"),
         )
 
     @cached_property
     def event_funnel(self) -> DataFrame:
         """People per batch and event by how far they took part, each counted once a stage."""
-        registered = self.registrant_rows.join(self.registrant_ids, list(REGISTRANT_KEY))
         rated = F.col("poll_question") == F.lit(RATING_QUESTION)
 
         def stage(rows: DataFrame, **reached: Column) -> DataFrame:
@@ -424,20 +390,26 @@ class TrustedModel:
             return rows.select("batch_id", "event_id", "attendee_id", *marks)
 
         steps = stage(
-            registered, registrants=F.lit(True), attendees=F.col("session_id").isNotNull()
+            self.registered, registrants=F.lit(True), attendees=F.col("session_id").isNotNull()
         ).unionByName(stage(self.respondents, poll_respondents=F.lit(True), rating_respondents=rated))
         people = steps.groupBy("batch_id", "event_id", "attendee_id").agg(*[F.max(s).alias(s) for s in FUNNEL_STAGES])
         counts = people.groupBy("batch_id", "event_id").agg(*[F.count_if(s).alias(s) for s in FUNNEL_STAGES])
-        names = self.event_dim.select("event_id", "event_name", "start_date", "end_date")
-        return counts.join(names, "event_id").select(
-            "batch_id", "event_name", "start_date", "end_date", *FUNNEL_STAGES
-        )
+        names = self.history("event_dim").select("event_id", *EVENT_KEY).distinct()
+        return counts.join(names, "event_id").select("batch_id", *EVENT_KEY, *FUNNEL_STAGES)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def dimensions(self) -> Dimensions:
-        return Dimensions(self.event_dim, self.session_dim, self.registrant_dim, self.question_dim)
+
+def current_rows(name: str, versions: DataFrame) -> DataFrame:
+    """The current row of every key of a dimension, from its versions."""
+    id_col, keys, attrs = DIMENSION_KEYS[name]
+    return latest_versions(versions, (id_col, *keys), attrs)
+
+
+def with_event_names(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """``rows`` with the event_name of their event_id; ``events`` are versions of event_dim."""
+    return rows.join(events.select("event_id", "event_name").distinct(), "event_id", "left")
 
 
 def registrant_event_pairs(registrants: DataFrame, events: DataFrame) -> DataFrame:

@@ -7,7 +7,10 @@ write replaces what an interrupted one left behind instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Collection, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from podium.operators.audit import processed_flag
@@ -50,6 +53,34 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder or file exists, in any file system that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def replace_batches(df: DataFrame, path: str, batches: Collection[int]) -> None:
+    """Make ``df`` the whole content of ``batches`` in a table partitioned by batch_id.
+
+    A batch that had rows and has none now is left with an empty partition. ``df`` may read the
+    table itself, as Spark replaces a partition only once all of its new rows are written.
+    """
+    seen = Observation()
+    overwrite_partitions(df.observe(seen, F.collect_set("batch_id").alias("batches")), path, "batch_id")
+    filled = set(seen.get.get("batches") or [])
+    for batch in sorted(set(batches) - filled):
+        place = f"{path.rstrip('/')}/batch_id={batch}"
+        if path_exists(df.sparkSession, place):
+            df.drop("batch_id").limit(0).write.mode("overwrite").parquet(place)
+
+
+def run_together(writes: Iterable[Callable[[], None]], at_once: int = 6) -> None:
+    """Run independent writes side by side, so that small tables don't wait for one another."""
+    with ThreadPoolExecutor(at_once) as pool:
+        for write in [pool.submit(w) for w in writes]:
+            write.result()
+
+
 def append_evolving(df: DataFrame, path: str) -> None:
     """Append rows that may carry new columns; readers merge the schemas by name."""
     df.write.mode("append").parquet(path)

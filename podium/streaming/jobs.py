@@ -14,9 +14,14 @@ from podium.functions.dates import parse_feed_date
 from podium.functions.text import session_key
 from podium.functions.times import time_of_day_seconds
 from podium.plans import common
+from podium.plans.layers import layer_schemas
 from podium.plans.loads import IncrementalLoad, Warehouse
-from podium.sources.landing import admitted_files, gate
-from podium.sources.tables import overwrite_partitions
+from podium.plans.refined import refine_events, refine_sessions
+from podium.plans.trusted import Refined, Stored, TrustedModel, current_rows
+from podium.schemas import EVENT, SESSION, Feed
+from podium.sources.inputs import Inputs
+from podium.sources.landing import admitted_feed, admitted_files, gate
+from podium.sources.tables import overwrite_partitions, replace_batches
 
 
 def _run(query, until_done: bool = True) -> None:
@@ -227,65 +232,40 @@ def run_raw_ingest(
 
 
 class SessionUpsert:
-    """Merges each completed batch's sessions into the session dimension, in order.
+    """Merges each completed batch's sessions into the session dimension, in order of completion.
 
-    Called with batch ids as batches complete; the dimension snapshots (events
-    and sessions) live in the warehouse, so a restarted stream continues from the
-    last completed merge.
+    Called with batch ids as batches complete. What every batch says about events and sessions
+    is kept in the warehouse under its place in that order, so a restarted stream goes on from
+    the last merge.
     """
 
-    def __init__(self, spark: SparkSession, inputs_root: str, warehouse: str):
-        from podium.plans.layers import layer_schemas
-        from podium.sources.inputs import Inputs
+    DIMENSIONS = {"event_dim": "event_id", "session_dim": "session_id"}
 
-        self.spark = spark
+    def __init__(self, spark: SparkSession, inputs_root: str, warehouse: str):
         self.inputs = Inputs(spark, inputs_root)
         self.wh = Warehouse(spark, warehouse)
-        self.schemas = layer_schemas(spark)
-
-    def _prior(self):
-        from podium.plans.trusted import Dimensions
-
-        seq = self.wh.read("dims", "sequence")
-        if seq is None:
-            return None, 0
-        last = seq.agg(F.max("seq")).first()[0]
-        dims = {
-            d: self.wh.read("dims", d, f"seq={last}", schema=self.schemas[("trusted", d)])
-            for d in ("event_dim", "session_dim")
-        }
-        for d in ("registrant_dim", "question_dim"):
-            dims[d] = self.spark.createDataFrame([], self.schemas[("trusted", d)])
-        return Dimensions(**dims), last
+        self.schemas = layer_schemas()
 
-    def __call__(self, batches: list[int]) -> None:
-        from podium.plans.refined import refine_events, refine_sessions
-        from podium.plans.trusted import Refined, TrustedModel
-        from podium.schemas import EVENT, SESSION
-        from podium.sources.landing import admitted_feed
+    def _stored(self, name: str) -> DataFrame:
+        return self.wh.read("stream", name, schema=self.schemas["trusted", name])
 
+    def __call__(self, batches: list[int]) -> None:
         for b in batches:
-            events, _ = refine_events(admitted_feed(self.inputs, EVENT).where(F.col("batch_id") == b))
-            sessions, _ = refine_sessions(admitted_feed(self.inputs, SESSION).where(F.col("batch_id") == b))
-            none_people = self.spark.createDataFrame([], self._refined_schema("refined_registrant"))
-            none_polls = self.spark.createDataFrame([], self._refined_schema("refined_poll"))
-            prior, last = self._prior()
-            model = TrustedModel(Refined(events, sessions, none_people, none_polls), prior)
-            seq = last + 1
-            for d in ("event_dim", "session_dim"):
-                model.table(d).write.mode("overwrite").parquet(self.wh.path("dims", d, f"seq={seq}"))
-            self.spark.createDataFrame([(seq, b)], "seq long, batch_id long").write.mode("append").parquet(
-                self.wh.path("dims", "sequence")
-            )
-
-    def _refined_schema(self, name: str):
-        from pyspark.sql.types import StructType
-
-        drop = {"create_user", "create_date", "modified_user", "modified_date", "event_id", "session_id", "attendee_id"}
-        return StructType([f for f in self.schemas[("refined", name)].fields if f.name not in drop])
+            stored = {d: self._stored(d) for d in self.DIMENSIONS}
+            tops = {d: stored[d].agg(F.max("batch_id"), F.max(key)).first() for d, key in self.DIMENSIONS.items()}
+            place = 1 + max(top[0] or 0 for top in tops.values())
+
+            def rows(feed: Feed) -> DataFrame:
+                own = admitted_feed(self.inputs, feed).where(F.col("batch_id") == b)
+                return own.withColumn("batch_id", F.lit(place).cast("long"))
+
+            events, sessions = refine_events(rows(EVENT))[0], refine_sessions(rows(SESSION))[0]
+            ids = {d: top[1] or 0 for d, top in tops.items()}
+            model = TrustedModel(Refined(events, sessions, None, None), Stored(stored, stored, ids))
+            for d, versions in (("event_dim", model.event_versions), ("session_dim", model.session_versions)):
+                replace_batches(versions, self.wh.path("stream", d), [place])
 
     def current(self) -> DataFrame:
-        prior, _ = self._prior()
-        return prior.session_dim.select(
+        return current_rows("session_dim", self._stored("session_dim")).select(
             "session_title", "session_date", "event_name", "speakers", "supporter", "start_time", "end_time"
         )

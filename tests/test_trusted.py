@@ -134,6 +134,7 @@ def test_late_batch_with_a_lower_id_keeps_its_sessions(spark, golden):
         ])
 
     later = trusted.TrustedModel(batch(7))
-    late = trusted.TrustedModel(batch(3), later.dimensions())
+    versions = {d: later.versions(d) for d in trusted.DIMENSIONS}
+    late = trusted.TrustedModel(batch(3), trusted.Stored(versions, versions, {}))
     titles = {r.session_title for r in later.session_dim.collect()}
     assert titles and {r.session_title for r in late.session_rows.collect()} == titles

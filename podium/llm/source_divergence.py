@@ -47,13 +47,16 @@ def term_runs(docs: DataFrame) -> DataFrame:
     schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()),
                         ("n", pa.int64()), ("documents", pa.int64())])
 
-    def run(counts: dict, seen: dict) -> pa.RecordBatch:
-        rows = sorted((lang, term, source, n, seen[lang, source][term])
-                      for (lang, source), terms in counts.items() for term, n in terms.items())
-        langs, terms, sources, ns, documents = zip(*rows)
-        columns = [pa.array(langs), pa.array(sources), pa.array(terms, pa.binary()).cast(pa.string()),
-                   pa.array(ns, pa.int64()), pa.array(documents, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, schema=schema)
+    def run(counts: dict, seen: dict) -> Iterator[pa.RecordBatch]:
+        for lang in sorted({lang for lang, _ in counts}):
+            groups = []
+            for source in (source for other, source in counts if other == lang):
+                terms, documents = counts[lang, source], seen[lang, source]
+                columns = [pa.repeat(lang, len(terms)), pa.repeat(source, len(terms)),
+                           pa.array(list(terms), pa.binary()).cast(pa.string()), pa.array(list(terms.values()), pa.int64()),
+                           pa.array([documents[t] for t in terms], pa.int64())]
+                groups.append(pa.Table.from_arrays(columns, schema=schema))
+            yield from pa.concat_tables(groups).sort_by("term").combine_chunks().to_batches()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen, last = defaultdict(Counter), defaultdict(Counter), 0
@@ -67,10 +70,10 @@ def term_runs(docs: DataFrame) -> DataFrame:
                 seen[group].update(set(terms))
                 last += len(counts[group]) - before
                 if last >= RUN_ENTRIES:
-                    yield run(counts, seen)
+                    yield from run(counts, seen)
                     counts, seen, last = defaultdict(Counter), defaultdict(Counter), 0
         if counts:
-            yield run(counts, seen)
+            yield from run(counts, seen)
 
     columns = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")]
     return docs.select(*columns).mapInArrow(index, "lang string, source string, term string, n long, documents long")

@@ -498,11 +498,14 @@ def incremental_batch_load(
 def load_landing_folder(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
     """Carry the CSV files of a landing folder through all layers; rows per layer and table.
 
-    Files of batches that the warehouse holds already are not opened again. A batch that the
-    landing gate refuses loads nothing.
+    Files of batches that the warehouse holds already are not opened again, unless one has come in
+    a new version. A batch that the landing gate refuses loads nothing.
     """
-    held = Warehouse(spark, warehouse).completed_batches("trusted")
-    load = IncrementalLoad(spark, LandingFolder(spark, folder, held), warehouse, _context())
+    wh = Warehouse(spark, warehouse)
+    new = new_files(LandingFolder(spark, folder).files, wh.read("ledger", "files", schema=FILE_LEDGER))
+    held = wh.completed("trusted").join(new.select("batch_id"), "batch_id", "left_anti")
+    loaded = [r.batch_id for r in held.select("batch_id").collect()]
+    load = IncrementalLoad(spark, LandingFolder(spark, folder, loaded), warehouse, _context())
     load.run_until_done()
     return load.layer_counts()
 

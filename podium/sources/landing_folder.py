@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from podium.schemas import FEEDS, FILE_NAME, Feed
 from podium.sources.csv_feed import read_feed_csv
 
-_PLACE = r"/batch=(\d{1,18})/([^/]+)\.csv$"
+_PLACE = r"/batch=(\d{1,19})/([^/]+)\.csv$"
 
 
 class LandingFolder:
@@ -41,6 +41,14 @@ class LandingFolder:
         )
         return found.where(F.col("feed").isin([f.name for f in FEEDS]) & ~F.col("batch_id").isin(self.loaded))
 
+    @property
+    def files(self) -> DataFrame:
+        """Path, batch, feed, size and time of each file, none of which is opened."""
+        return self._files("binaryFile").select(
+            "file_path", "batch_id", "feed",
+            F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"),
+        )
+
     @cached_property
     def landing(self) -> DataFrame:
         """One row per file: path, batch, feed, size, time and first line.
@@ -49,16 +57,12 @@ class LandingFolder:
         lowest number marks its first line. The listing is small and is stored, as every step of
         a load asks for it.
         """
-        files = self._files("binaryFile").select(
-            "file_path", "batch_id", "feed",
-            F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"),
-        )
         starts = self._files("text").where(F.col("_metadata.file_block_start") == 0)
         first = (
             starts.select("file_path", "value", F.monotonically_increasing_id().alias("at"))
             .groupBy("file_path").agg(F.min_by("value", "at").alias("header_line"))
         )
-        return files.join(first, "file_path", "left").checkpoint()
+        return self.files.join(first, "file_path", "left").checkpoint()
 
     def feed(self, feed: Feed, batches: Collection[int] | None = None) -> DataFrame:
         """Rows of one feed; with ``batches``, only the files of those are opened."""

@@ -43,6 +43,10 @@ def test_folder_loads_once_and_refused_batches_not_at_all(spark, scratch):
     assert {(r.batch_id, r.waiting_rows) for r in backlog} == {(1, 0)}
     assert sum(r.processed_rows for r in backlog) == sum(n for (layer, _), n in first.items() if layer != "trusted")
 
+    with open(f"{folder}/p0/batch=0001/event.csv", "a") as out:
+        out.write(ROWS["event"].replace("Data Days", "More Days"))
+    assert _counts(loads.load_landing_folder(spark, folder, warehouse))["trusted", "event_dim"] == 2
+
 
 def test_fields_keep_blanks_quotes_and_line_breaks(spark, scratch):
     _land(scratch, 3)

@@ -10,7 +10,6 @@ Document frequencies count every training row. The weights are fitted on a bound
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ BUCKETS = 1 << BUCKET_BITS
 SAMPLE_ROWS = 2_000
 CHARS_AT_ONCE = 1_000_000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _MULTIPLIER = np.uint32(2_654_435_761)  # 2**32 over the golden ratio
 
 
@@ -188,7 +186,7 @@ def predict_language(text: Column, model: LanguageModel | None) -> Column:
         found = []
         for value in texts:
             one = value.as_py()
-            if model is None or one is None or not _LETTER.search(one):
+            if model is None or one is None or not any(map(str.isalpha, one)):
                 found.append({"lang_pred": UNKNOWN, "score": 0.0})
                 continue
             chances = model.probabilities(one)

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from podium.llm import language
 from podium.llm.language import UNKNOWN, fit_languages, held_out, predict_language
 
 PARTS = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "ein", "ach"], "cc": ["eau", "oi", "é", "tion"]}
@@ -34,3 +36,10 @@ def test_nothing_to_learn_from(spark):
     model = fit_languages(docs)
     assert model is None
     assert docs.select(predict_language(F.col("text"), model).alias("p")).first().p.lang_pred == UNKNOWN
+
+
+def test_numbers_and_signs_are_no_letters(spark):
+    model = language.LanguageModel(("en",), np.zeros((language.BUCKETS, 1), np.float32), np.zeros(1), 1.0)
+    rows = spark.createDataFrame([("12 \u00bd",), ("\u00b2 \u2460 _",), ("",), (None,), ("7 a",)], "text string")
+    found = [r[0].lang_pred for r in rows.select(language.predict_language(F.col("text"), model)).collect()]
+    assert found == ["und"] * 4 + ["en"]

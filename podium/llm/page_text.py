@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,12 +26,13 @@ RUN_WORDS = 8
 MIN_PAGES = 4
 MIN_SHARE = 0.2
 COPIED_RUNS = 0.8
+# Every "<" that opens markup matches, up to ">", the next "<" or the end, so time grows with length only.
 _MARKUP = re.compile(
-    r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S
+    r"""<(/?)([A-Za-z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|(?=<)|\Z)|<[!?][^>]*+(?:>|\Z)"""
 )
 _RAW = "script style noscript template textarea svg iframe object title"
 _RAW_ELEMENT = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW.replace(' ', '|')})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I
+    rf"<!--.*?(?:-->|\Z)|<({_RAW.replace(' ', '|')})\b[^>]*+(?:\Z|>.*?(?:</\1\s*+>|\Z))", re.S | re.I
 )
 _SIDE = frozenset("nav footer aside form head menu dialog select button".split())
 _INLINE = frozenset(
@@ -38,32 +40,41 @@ _INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_SIDE_MARK = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|"""
-    r"""consent|disqus|footer|menu|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|"""
-    r"""social|sponsor\w*|subscribe)(?![a-z])""",
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
+_SIDE_NAME = re.compile(  # "no-sidebar" or "with-sidebar" tells how a page is laid out
+    r"""(?<![a-z])(?<!no[-_])(?<!has[-_])(?<!with[-_])(?<!hide[-_])(?<!without[-_])(?:ads?|advert\w*|banner|"""
+    r"""breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|navbar|navigation|newsletter|notice|popup|"""
+    r"""promo|related|share|sidebar|social|sponsor\w*|subscribe)(?![a-z])""",
     re.I,
 )
+_OTHERS_TEXT = re.compile(r"(?<![a-z])(?:comments?|disqus|related)(?![a-z])", re.I)  # may hold articles of its own
 _WHOLE = frozenset("html body main article".split())  # never side parts, whatever their class says
 _ROLE_MAIN = re.compile(r"""role\s*=\s*["']?main\b""", re.I)
 
 
+def side_mark(attributes: str) -> bool:
+    """Whether an element's class, id or role names a side part."""
+    return any(_SIDE_NAME.search(value) for names in _NAMES.findall(attributes) for value in names)
+
+
 def page_blocks(page: str) -> list[tuple[bool, str]]:
     """(in the article, text) of every block that is not a side part, in page order.
 
     Character references are decoded and white space is collapsed. An element that is never
-    closed lasts until the one around it ends.
+    closed lasts until the one around it ends. An article inside an element that only its class
+    marks as a side part is the page's text if the page has no other article.
     """
-    blocks: list[tuple[bool, str]] = []
+    blocks: list[tuple[bool, bool, str]] = []  # in the article, inside a marked element, text
     words: list[str] = []
-    open_elements: list[tuple[str, bool, bool]] = []  # name, in the article, in a side part
-    article = side = False
+    open_elements: list[tuple[str, bool, bool, bool]] = []  # name, then the three states around it
+    open_names: Counter[str] = Counter()
+    article = side = marked_only = False
     at = 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         if text:
-            blocks.append((article, text))
+            blocks.append((article, marked_only, text))
         words.clear()
 
     page = _RAW_ELEMENT.sub(lambda raw: " " if raw[1] else "", page)
@@ -72,26 +83,37 @@ def page_blocks(page: str) -> list[tuple[bool, str]]:
             words.append(page[at : tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
-        marked = name not in _WHOLE and bool(_SIDE_MARK.search(tag[3] or ""))
+        marked = bool(tag[3]) and name not in _WHOLE and side_mark(tag[3])
         if not name or name in _INLINE and not side and not marked:
             continue
         end_block()
         last = open_elements[-1][0] if open_elements else ""
         if not tag[1] and (last == name in ("p", "li") or last == "p" and name not in _INLINE | _VOID):
-            _, article, side = open_elements.pop()  # its end tag was left out
+            _, article, side, marked_only = open_elements.pop()  # its end tag was left out
+            open_names[last] -= 1
         if tag[1]:
-            known = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
-            if known is not None:
-                _, article, side = open_elements[known]
-                del open_elements[known:]
+            while open_names[name]:
+                closed, article, side, marked_only = open_elements.pop()
+                open_names[closed] -= 1
+                if closed == name:
+                    break
         elif name not in _VOID and not tag[3].endswith("/") and (marked or name not in ("p", "li")):
-            open_elements.append((name, article, side))
-            side |= name in _SIDE or name == "header" and not article or marked
-            article |= name in ("article", "main") or bool(_ROLE_MAIN.search(tag[3]))
+            open_elements.append((name, article, side, marked_only))
+            open_names[name] += 1
+            main = name in ("article", "main") or bool(_ROLE_MAIN.search(tag[3]))
+            if main and marked_only and not article:
+                side = False
+            elif name in _SIDE or name == "header" and not article:
+                side, marked_only = True, marked_only and article
+            elif marked:
+                marked_only |= not side and not article and not _OTHERS_TEXT.search(tag[3])
+                side = True
+            article |= main
     if not side:
         words.append(page[at:])
     end_block()
-    return blocks
+    sure = any(inside and not doubtful for inside, doubtful, _ in blocks)
+    return [(inside, text) for inside, doubtful, text in blocks if not (sure and doubtful)]
 
 
 def main_text(page: Column) -> Column:

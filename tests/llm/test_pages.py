@@ -1,6 +1,7 @@
 """URL rules and main text of pages, on made-up pages."""
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -54,6 +55,27 @@ def test_small_side_parts_end_where_they_end():
     assert page_blocks(page) == [(True, t) for t in ("A", "bc", "d.", "Next", "Item", "End")]
 
 
+def test_layout_classes_hide_no_article():
+    article = "<article><p>Text</p></article>"
+    for page in [
+        f'<div class="page no-sidebar">{article}</div>', f'<div class="with-sidebar">{article}</div>',
+        f'<div class="sidebar-right">{article}<div class="ad">Buy</div><p>Aside</p></div>',
+        f'<div class="promo"><article>Offer</article></div>{article}', f'<div class="menu"><nav>{article}</nav></div>{article}',
+    ]:
+        assert page_blocks(page) == [(True, "Text")], page
+    assert page_blocks('<p>Text</p><div class="comments"><article>First!</article></div>') == [(False, "Text")]
+    assert page_blocks('<div class="menu"><nav><article>Home</article></nav></div><p>Text') == [(False, "Text")]
+
+
+def test_time_grows_with_page_length_only():
+    parts = ["<a ", "<!", "<script", "<div>", "</x>", '<a "', "<a '", '<a x="<a x" y="', "class=", "<a class=ad id=", "<p>", "<"]
+    for part in parts:
+        for before in ("", "<div>" * 20_000, "<a "):
+            began = time.process_time()
+            page_blocks(before + part * (400_000 // len(part)))
+            assert time.process_time() - began < 5, part
+
+
 def test_repeated_runs_go_where_no_article_is(spark):
     notice = "we value your privacy so please read our terms"
     rows = [(i, "http://h.example/", f"<div>{notice}</div><p>story{i} is told on page {i} alone</p>") for i in range(4)]

@@ -5,7 +5,9 @@ their share of the text times their inverse document frequency. Weights are trai
 follow-the-regularised-leader, whose elastic-net penalty leaves most of them at zero, and a
 temperature fitted on held-back rows turns scores into probabilities.
 
-Document frequencies count every training row. The weights are fitted on a bounded sample.
+Document frequencies count every training row. The weights are fitted on a sample that is bounded
+for each language, so rare languages are learnt too. Texts may be of any length, ids and languages
+may be null, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,14 +17,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from podium.llm.common import written
 from podium.sources.inputs import read_table
 
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
-SAMPLE_ROWS = 2_000
+SAMPLE_ROWS = 500  # of each language
 CHARS_AT_ONCE = 1_000_000
 UNKNOWN = "und"
 _MULTIPLIER = np.uint32(2_654_435_761)  # 2**32 over the golden ratio
@@ -85,9 +88,12 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def labelled_sample(docs: DataFrame, rows: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    """Language, buckets and shares of at most ``rows`` texts, drawn by a hash of the id."""
-    drawn = docs.withColumn("__draw", F.xxhash64(F.lit("sample"), "doc_id"))
-    last = drawn.select("__draw").orderBy("__draw").limit(rows).agg(F.max("__draw")).first()[0]
+    """Language, buckets and shares of at most ``rows`` texts of each language, drawn by a hash."""
+    draw = F.xxhash64(F.lit("sample"), F.coalesce(F.col("doc_id").cast("string"), F.col("text")))
+    drawn = docs.select("lang", "text", draw.alias("draw"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    first = drawn.select("lang", "draw", place.alias("place")).where(F.col("place") <= rows)
+    limits = written(first.groupBy("lang").agg(F.max("draw").alias("last")), "language-limits")
 
     @F.arrow_udf("buckets array<int>, shares array<float>")
     def features(texts: pa.Array) -> pa.Array:
@@ -102,10 +108,10 @@ def labelled_sample(docs: DataFrame, rows: int) -> list[tuple[str, np.ndarray, n
             found, pa.struct([("buckets", pa.list_(pa.int32())), ("shares", pa.list_(pa.float32()))])
         )
 
-    if last is None:
-        return []
-    sample = drawn.where(F.col("__draw") <= last).select("lang", features("text").alias("f"))
-    table = sample.select("lang", "f.buckets", "f.shares").limit(rows).toArrow()
+    # Copies draw the same number, so a language may still have more rows than asked for.
+    near = drawn.join(limits, "lang").where(F.col("draw") <= F.col("last")).select("lang", "text", "draw")
+    sample = near.withColumn("place", place).where(F.col("place") <= rows).select("lang", features("text").alias("f"), "draw")
+    table = sample.orderBy("draw", "lang").select("lang", "f.buckets", "f.shares").toArrow()
     return [
         (lang.as_py(), buckets.values.to_numpy(), shares.values.to_numpy())
         for lang, buckets, shares in zip(*table.columns, strict=True)
@@ -156,7 +162,8 @@ def best_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 def fit_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
     """A model of the languages in ``lang``; rows without text or language are left out.
 
-    None if no such row exists. A fifth of the sample sets the temperature.
+    None if no such row exists. Every fifth sampled row of a language sets the temperature. Rows of
+    rare languages are repeated, so that each language weighs alike.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sample = labelled_sample(usable, sample_rows)
@@ -165,14 +172,15 @@ def fit_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageMo
     frequencies, texts = document_frequencies(usable)
     inverse = np.log((1 + texts) / (1 + frequencies)) + 1
     languages = tuple(sorted({lang for lang, _, _ in sample}))
-    rows = []
+    rows: list[list] = [[] for _ in languages]
     for lang, buckets, shares in sample:
-        values = shares * inverse[buckets]
-        rows.append((languages.index(lang), buckets, 10 * values))
-    held = max(1, len(rows) // 5)
-    weights, bias = train_ftrl(rows[held:] or rows, len(languages))
-    scores = np.array([bias + x @ weights[b] for _, b, x in rows[:held]])
-    temperature = best_temperature(scores, np.array([label for label, _, _ in rows[:held]]))
+        rows[languages.index(lang)].append((languages.index(lang), buckets, 10 * shares * inverse[buckets]))
+    learnt = [[row for i, row in enumerate(own) if i % 5 != 4] for own in rows]
+    held = [row for own in rows for row in own[4::5]] or [own[0] for own in rows]
+    most = max(map(len, learnt))
+    weights, bias = train_ftrl([own[i % len(own)] for own in learnt for i in range(most)], len(languages))
+    scores = np.array([bias + x @ weights[b] for _, b, x in held])
+    temperature = best_temperature(scores, np.array([label for label, _, _ in held]))
     scaled = (10 * weights * inverse[:, None]).astype(np.float32)
     return LanguageModel(languages, scaled, bias, temperature)
 
@@ -197,9 +205,9 @@ def predict_language(text: Column, model: LanguageModel | None) -> Column:
     return predict(text)
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """The quarter of ids that no model may learn from; a null id belongs to it."""
-    fold = F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4
+def held_out(key: str | Column = "doc_id") -> Column:
+    """The quarter of keys that no model may learn from; a null key belongs to it."""
+    fold = F.crc32((F.col(key) if isinstance(key, str) else key).cast("string").cast("binary")) % 4
     return F.coalesce(fold == 2, F.lit(True))
 
 

@@ -43,3 +43,20 @@ def test_numbers_and_signs_are_no_letters(spark):
     rows = spark.createDataFrame([("12 \u00bd",), ("\u00b2 \u2460 _",), ("",), (None,), ("7 a",)], "text string")
     found = [r[0].lang_pred for r in rows.select(language.predict_language(F.col("text"), model)).collect()]
     assert found == ["und"] * 4 + ["en"]
+
+
+def test_a_rare_language_is_learnt(spark):
+    rng = random.Random(6)
+    rows = [(i, made_up("aa", 8, rng), "aa") for i in range(10_000)] + [(None, made_up("bb", 30, rng), "bb")]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ("aa", "bb")
+    asked = [(made_up(lang, 30, rng), lang) for lang in ("aa", "bb") for _ in range(20)]
+    found = spark.createDataFrame(asked, "text string, lang string").select("lang", predict_language(F.col("text"), model).alias("p"))
+    assert found.where("p.lang_pred = lang").count() == len(asked)
+
+
+def test_copies_do_not_outgrow_the_sample(spark):
+    rows = [(None, "kato mira", "aa")] * 300 + [(None, f"schung {i}", "bb") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = language.labelled_sample(docs, 20)
+    assert sorted(lang for lang, _, _ in sample) == ["aa"] * 20 + ["bb"] * 20

@@ -27,3 +27,10 @@ def test_every_group_keeps_a_document_without_unique_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, one), (0, two), (5, three), (3, four)])
+
+
+def test_documents_without_ids_or_languages_stay(spark):
+    rows = [(None, f"{'red blue' if i % 2 else 'rouge bleu'} {i} " * 9, "en" if i % 2 else "fr") for i in range(60)]
+    docs = spark.createDataFrame([*rows, (None, "12 + 3", "en"), (None, None, None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 60
+    assert corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").count() == 60

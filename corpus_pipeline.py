@@ -16,8 +16,15 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language the model tells; texts without letters go."""
-    model = language.fit_languages(docs.where(~language.held_out()))
+    """Documents whose language the model tells; texts without letters go.
+
+    Documents without an id are told apart by text. Where no document has a language there is
+    nothing to learn, and every text with a letter stays.
+    """
+    key = F.coalesce(F.col("doc_id").cast("string"), F.col("text"))
+    model = language.fit_languages(docs.where(~language.held_out(key)))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select("*", language.predict_language(F.col("text"), model).alias("__found"))
     sure = (F.col("__found.lang_pred") != language.UNKNOWN) & (F.col("__found.score") >= MIN_LANGUAGE_SCORE)
     return found.where(sure).select(*docs.columns)

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,10 +44,14 @@ PRIVATE_KEY = (
     r"""-----BEGIN (?:[A-Z\d]++ )*?PRIVATE KEY(?: BLOCK)?-----(?:[^"'`-]++|-(?!----))*+-----END [A-Z\d ]++-----"""
 )
 PAIR = re.compile(  # possessive parts keep the time linear, however long a name, gap or literal is
-    r"""(?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]*+)["']?\s*+(?::=|=>|[:=])(?P<gap>\s*+)"""
+    r"""(?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]*+)(?:\[[^][\n]*+\])?+["']?\s*+(?::=|=>|[:=])(?P<gap>\s*+)"""
     rf"""(?:(?:["'`]{{1,3}}+|[|>][\d+-]*+)?+\s*+(?P<block>{PRIVATE_KEY})"""
-    r"""|(?P<quote>["'`])(?P<literal>[^"'`\n]{8,}+)(?P=quote)|(?P<value>[\w+/.=~-]{2,}+))"""
+    r"""|"(?P<double>(?:[^"\\\n]++|\\.)*+)"|'(?P<single>(?:[^'\\\n]++|\\.)*+)'|`(?P<back>[^`\n]*+)`"""
+    r"""|(?:(?i:bearer|basic|token)\x20++)?+(?P<value>[\w+/.=~-]{2,}+)(?P<call>\((?:[^()"'\n]++|"[^"\n]*+"|'[^'\n]*+')*+)?+)"""
 )
+GROUPS = ("block", "double", "single", "back", "value")
+QUOTED = re.compile(r""""([^"\n]*+)"|'([^'\n]*+)'""")
+SCHEME = re.compile(r"(?i)(?:bearer|basic|token)\x20++")  # before the credential in a header
 SENSITIVE_WORDS = {
     "auth": 0.6, "authorization": 0.8, "bearer": 0.8, "cert": 0.3, "client": 0.2, "cred": 0.7,
     "credential": 0.8, "credentials": 0.8, "key": 0.5, "passphrase": 0.9, "password": 0.9,
@@ -54,6 +60,8 @@ SENSITIVE_WORDS = {
 }
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 THRESHOLD = 1.2
+_SIGN = re.compile(r"[^\w\s./:-]")
+_TEMPLATE = re.compile(r"\$\{|\{\{|%[({]|://|^[<\[{(]")  # a place for a secret, or an address
 
 
 def name_score(name: str) -> float:
@@ -62,35 +70,54 @@ def name_score(name: str) -> float:
 
 
 def literal_score(literal: str) -> float:
-    """How much a literal looks like a key: long, without spaces, of varied characters."""
-    if len(literal) < 12 or " " in literal or not re.search(r"\d", literal):
+    """How much a literal looks like a key or password: long, without spaces, of varied characters.
+
+    It has a digit, or letters of both cases and a sign.
+    """
+    if len(literal) < 12 or " " in literal:
         return 0.0
+    if not re.search(r"\d", literal):
+        mixed = re.search("[a-z]", literal) and re.search("[A-Z]", literal) and _SIGN.search(literal)
+        if not mixed or _TEMPLATE.search(literal):
+            return 0.0
     shares = [n / len(literal) for n in Counter(literal).values()]
     entropy = -sum(p * math.log2(p) for p in shares)
     return min(1.0, entropy / 4)
 
 
 def assignments(text: str) -> Iterator[re.Match]:
-    """All pairs of a name and a literal. What follows on a later line may be a name itself."""
+    """All pairs of a name and a literal. What follows on a later line, or in a call, may be a name itself."""
     at = 0
     while pair := PAIR.search(text, at):
         yield pair
-        at = pair.end("gap") if "\n" in pair["gap"] else pair.end()
+        at = pair.end("gap") if "\n" in pair["gap"] else pair.end("value") if pair["call"] else pair.end()
 
 
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
     """Literals that assignments bind, directly or through constants, to sensitive names.
 
-    A private key block is a secret under any name.
+    Literals in the brackets of a call are bound to the name that takes its result. Of attributes
+    like ``key="a" value="b"``, the first names the second. A private key block is a secret under
+    any name.
     """
     bound: dict[str, tuple[int, int]] = {}
     names: dict[tuple[int, int], float] = {}
     blocks: set[tuple[int, int]] = set()
+    label = ""
     for pair in assignments(text):
-        name, group = pair["name"], next(g for g in ("block", "literal", "value") if pair[g])
+        name, group = pair["name"], next(g for g in GROUPS if pair[g] is not None)
+        score = name_score(label if name.lower() == "value" and label else name)
+        label = pair[group] if name.lower() in ("key", "name") and group in ("double", "single") else ""
+        if pair["call"]:
+            for literal in QUOTED.finditer(text, *pair.span("call")):
+                at = literal.span(literal.lastindex)
+                names[at] = max(names.get(at, 0), score)
+            continue
+        start, end = pair.span(group)
+        scheme = SCHEME.match(text, start, end) if group != "block" else None
         at = bound.get(pair[group]) if group == "value" else None
-        at = bound[name] = at or pair.span(group)
-        names[at] = max(names.get(at, 0), name_score(name))
+        at = bound[name] = at or (scheme.end() if scheme else start, end)
+        names[at] = max(names.get(at, 0), score)
         if group == "block":
             blocks.add(at)
     return [
@@ -112,9 +139,12 @@ def find_secrets(text: str) -> list[Span]:
             found += [
                 Span(m.start(), 0, "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12
             ]
-        covered = sorted((s.start, s.end) for s in found)
+        found.sort()
+        starts = [s.start for s in found]
+        ends = list(accumulate((s.end for s in found), max))
         for start, end in assigned_secrets(text):
-            if not any(a <= start and end <= b for a, b in covered):
+            before = bisect_right(starts, start)
+            if not before or ends[before - 1] < end:
                 found.append(Span(start, 3, "literal", end))
     return sorted(found)
 

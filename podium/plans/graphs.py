@@ -1,4 +1,4 @@
-"""Graph jobs: person groups by shared email, speaker communities, session centrality."""
+"""Graph jobs: person groups by shared email, speaker communities, session centrality and recommendations."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from podium.functions.text import norm_lower, session_key
 from podium.operators.graph import coattendance_pagerank, connected_components, star_edges
+from podium.operators.recommend import recommend_items
 from podium.plans import common
 from podium.plans.speakers import speaker_rows
 from podium.schemas import INPERSON, VIRTUAL
 from podium.sources.inputs import Inputs
+from podium.sources.landing import admitted_sql
 
 
 def attendee_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
@@ -59,3 +61,34 @@ def session_coattendance_rank(
     # Keys named only by rows without a registration number are nodes without edges.
     ranks = coattendance_pagerank(inc, keys, damping, tol)
     return ranks.select(F.col("node").alias("session_key"), "rank")
+
+
+def recommend_sessions(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
+    """Sessions that each registrant missed and people with the same sessions attended, best first.
+
+    Only sessions that the session feed lists count. The score sums, over the registrant's own
+    sessions, how many registrants have both sessions.
+    """
+    inp = Inputs(spark, root)
+    listed = common.sessions(inp).select(session_key().alias("item")).distinct()
+    held = common.attendees(inp, "registration_no", "session_title").select(
+        F.col("registration_no").alias("member"), session_key().alias("item")
+    )
+    found = recommend_items(held.distinct().join(listed, "item", "left_semi"), top)
+    return found.select(
+        F.col("member").alias("registration_no"), "rank", F.col("item").alias("session_key"), "score"
+    )
+
+
+RECOMMEND_SESSIONS_SQL = admitted_sql(
+    ("feed_inperson", "inp"), ("feed_virtual", "virt"), ("feed_session", "sess")
+) + """,
+a AS (SELECT registration_no AS r, lower(trim(session_title)) AS s FROM inp
+      UNION SELECT registration_no, lower(trim(session_title)) FROM virt),
+held AS (SELECT r, s FROM a WHERE r IS NOT NULL AND s IN
+         (SELECT lower(trim(session_title)) FROM sess WHERE session_title IS NOT NULL)),
+shared AS (SELECT x.s AS s, y.s AS other, count(*) AS n FROM held x JOIN held y ON x.r = y.r AND x.s <> y.s GROUP BY 1, 2),
+scored AS (SELECT h.r, p.other, sum(p.n) AS score FROM held h JOIN shared p ON h.s = p.s
+           WHERE NOT EXISTS (SELECT 1 FROM held o WHERE o.r = h.r AND o.s = p.other) GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY r ORDER BY score DESC, other) AS rank FROM scored)
+SELECT r AS registration_no, rank, other AS session_key, score FROM ranked WHERE rank <= 5"""

@@ -1,113 +1,89 @@
 """No-show prediction for virtual registrations, with Spark ML.
 
-A virtual registration (a feed row naming a session) is a no-show when it has
-neither login nor logout time. Features known before the session: the person's
-role and state, the session's start hour and day of week, how many sessions the
-person registered for in the batch, and the session's size. Training uses the
-earlier admitted batches and evaluation the latest ones, so the reported
-figures are held-out accuracy and area under ROC.
+A person who registered for an online session is a no-show if none of their rows for it has a
+login or logout time. The model learns from what was known before the session began: whether the
+reminder was opened, and how many of the person's earlier sign-ups ended in a login.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.functions.dates import parse_feed_date
-from podium.functions.text import norm_lower, session_key
-from podium.functions.times import time_of_day_seconds
-from podium.plans import common
+from podium.functions.text import session_key
+from podium.operators.keys import materialise
 from podium.schemas import VIRTUAL
 from podium.sources.inputs import Inputs
-from podium.sources.landing import admitted_feed
+from podium.sources.landing import admitted_feed, batch_first_arrival
 
-CATEGORICAL = ("role", "state")
-NUMERIC = ("start_hour", "weekday", "person_sessions", "session_size")
+FEATURES = ("reminder_opened", "reminder_untracked", "earlier_signups", "login_odds")
+TRAINING_SHARE = 0.8
 
 
-def registrations(spark: SparkSession, root: str) -> DataFrame:
-    """One labelled row per virtual registration that names a session."""
-    inp = Inputs(spark, root)
-    v = admitted_feed(inp, VIRTUAL).where(F.col("session_title").isNotNull())
-    v = v.select(
-        "batch_id",
-        "registration_no",
-        session_key().alias("session_key"),
-        F.coalesce(F.nullif(norm_lower("job_role"), F.lit("")), F.lit("unknown")).alias("role"),
-        F.coalesce(F.upper(F.trim("state")), F.lit("unknown")).alias("state"),
-        (F.col("login_time").isNull() & F.col("logout_time").isNull()).cast("double").alias("label"),
-    )
-    sessions = (
-        common.sessions(inp)
-        .select(
-            session_key().alias("session_key"),
-            parse_feed_date("session_date").alias("d"),
-            time_of_day_seconds("start_time").alias("s"),
-        )
-        .groupBy("session_key")
-        .agg(F.min("d").alias("d"), F.min("s").alias("s"))
-        .select(
-            "session_key",
-            F.coalesce(F.floor(F.col("s") / 3600), F.lit(-1)).cast("double").alias("start_hour"),
-            F.coalesce(F.dayofweek("d"), F.lit(0)).cast("double").alias("weekday"),
-        )
-    )
-    per_person = v.groupBy("batch_id", "registration_no").agg(
-        F.count(F.lit(1)).cast("double").alias("person_sessions")
-    )
-    per_session = v.groupBy("batch_id", "session_key").agg(
-        F.count(F.lit(1)).cast("double").alias("session_size")
-    )
+def registrations(virtual: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """One row per person and online session: ``no_show``, and when its first batch arrived."""
+    rows = virtual.where("registration_no is not null and session_title is not null")
+    came = F.col("login_time").isNotNull() | F.col("logout_time").isNotNull()
     return (
-        v.join(sessions, "session_key", "left")
-        .join(per_person, ["batch_id", "registration_no"], "left")
-        .join(per_session, ["batch_id", "session_key"], "left")
-        .fillna({"start_hour": -1.0, "weekday": 0.0, "person_sessions": 0.0})
+        rows.groupBy("registration_no", session_key().alias("session_key"), "batch_id")
+        .agg(F.max(came).alias("came"))
+        .join(arrivals, "batch_id")
+        .groupBy("registration_no", "session_key")
+        .agg((~F.max("came")).alias("no_show"), F.min("arrived_at").alias("arrived_at"))
     )
 
 
-def pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
-    enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL])
-    hot = OneHotEncoder(inputCols=["start_hour_i2", "weekday_i2"], outputCols=["hour_v", "weekday_v"])
-    idx_num = [
-        StringIndexer(inputCol="start_hour_s", outputCol="start_hour_i2", handleInvalid="keep"),
-        StringIndexer(inputCol="weekday_s", outputCol="weekday_i2", handleInvalid="keep"),
-    ]
-    feats = VectorAssembler(
-        inputCols=[f"{c}_v" for c in CATEGORICAL] + ["hour_v", "weekday_v", "person_sessions", "session_size"],
-        outputCol="features",
+def known_before(signups: DataFrame) -> DataFrame:
+    """Features of each person and session from the latest sign-up."""
+    latest = signups.groupBy("registration_no", session_key().alias("session_key")).agg(
+        F.max(F.struct("signed_up_at", "earlier_signups", "earlier_logins", "reminder_opened")).alias("s")
+    )
+    logins = F.coalesce("s.earlier_logins", F.lit(0))
+    missed = F.greatest(F.coalesce("s.earlier_signups", F.lit(0)) - logins, F.lit(0))
+    return latest.select(
+        "registration_no",
+        "session_key",
+        F.coalesce(F.col("s.reminder_opened").cast("double"), F.lit(0.0)).alias("reminder_opened"),
+        F.col("s.reminder_opened").isNull().cast("double").alias("reminder_untracked"),
+        F.log1p(logins + missed).alias("earlier_signups"),
+        F.log((logins + 1) / (missed + 1)).alias("login_odds"),
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*idx, enc, *idx_num, hot, feats, lr])
 
 
-def no_show_predictor(spark: SparkSession, root: str, holdout_batches: int = 1) -> DataFrame:
-    """Train on earlier batches, score the latest; one row per split with metrics."""
-    data = registrations(spark, root).withColumns(
-        {"start_hour_s": F.col("start_hour").cast("string"), "weekday_s": F.col("weekday").cast("string")}
-    )
-    batches = sorted(r.batch_id for r in data.select("batch_id").distinct().collect())
-    cut = batches[-holdout_batches] if len(batches) > holdout_batches else batches[-1] + 1
-    train = data.where(F.col("batch_id") < cut)
-    test = data.where(F.col("batch_id") >= cut)
-    if len(batches) <= holdout_batches:
-        train, test = data.randomSplit([0.8, 0.2], seed=7)
-    model = pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
-    rows = []
-    for name, part in (("train", train), ("test", test)):
-        scored = model.transform(part)
-        stats = scored.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-            F.avg("label").alias("no_show_rate"),
-        ).first()
-        rows.append((name, stats.rows, stats.accuracy, stats.no_show_rate, auc.evaluate(scored)))
-    return spark.createDataFrame(
-        rows, "split string, rows long, accuracy double, no_show_rate double, auc double"
-    )
+def predict_no_shows(people: DataFrame, known: DataFrame) -> DataFrame:
+    """``people`` with ``held_out`` and ``probability``, the chance that the person won't log in.
+
+    The model learns from the registrations that arrived first and is to be judged by the later,
+    held-out ones. If all arrived at once, a fifth of the people is held out. People without a
+    sign-up count as having no history. An empty table gives an empty result.
+    """
+    rows = people.join(known, ["registration_no", "session_key"], "left").fillna(0.0, list(FEATURES))
+    rows = materialise(rows)
+    first, cut, last = rows.agg(
+        F.min("arrived_at"), F.percentile_approx("arrived_at", TRAINING_SHARE), F.max("arrived_at")
+    ).first()
+    if first is None:
+        return rows.select(*people.columns, F.lit(False).alias("held_out"), F.lit(0.0).alias("probability"))
+    if first == last:
+        held_out = F.pmod(F.xxhash64("registration_no"), F.lit(5)) == 0
+    else:
+        held_out = F.col("arrived_at") > F.lit(cut) if cut < last else F.col("arrived_at") == F.lit(last)
+    rows = rows.withColumn("held_out", held_out)
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+        LogisticRegression(labelCol="label", probabilityCol="chances", maxIter=50, regParam=0.001),
+    ]).fit(rows.where(~F.col("held_out")).withColumn("label", F.col("no_show").cast("double")))
+    # A model that saw people of one kind only has one class.
+    chance = F.coalesce(F.get(vector_to_array("chances"), F.lit(1)), F.lit(0.0))
+    return model.transform(rows).select(*people.columns, "held_out", chance.alias("probability"))
+
+
+def no_show_predictor(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of each virtual registration to end as a no-show, beside what happened."""
+    inp = Inputs(spark, root)
+    people = registrations(admitted_feed(inp, VIRTUAL), batch_first_arrival(inp.landing))
+    return predict_no_shows(people, known_before(inp.table("session_signup"))).drop("arrived_at")

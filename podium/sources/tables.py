@@ -39,7 +39,7 @@ def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> N
     w.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay.
 
     Dynamic partition overwrite makes a per-batch write idempotent: rerunning a
@@ -48,7 +48,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
+        .partitionBy(*partition_by)
         .parquet(path)
     )
 

@@ -10,10 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.functions.dates import parse_feed_date
 from podium.functions.text import session_key
 from podium.functions.times import time_of_day_seconds
-from podium.plans import common
 from podium.plans.layers import layer_schemas
 from podium.plans.loads import IncrementalLoad, Warehouse
 from podium.plans.refined import refine_events, refine_sessions
@@ -127,59 +125,6 @@ def run_peak_viewers(virtual: DataFrame, landing: DataFrame, output: str, checkp
     _run(q)
 
 
-# ---------------------------------------------------------------- late answers
-
-
-def rating_windows_stream(
-    polls: DataFrame, landing: DataFrame, session_dates: DataFrame, delay: str = "14 days", width: str = "1 day"
-) -> DataFrame:
-    """Rating answers per session key and day of the session, with a watermark.
-
-    Event time is the date the rated session took place, by the answer's own batch or,
-    if that doesn't list it, by the first that does. Answers whose session is older than the latest
-    session seen minus ``delay`` arrive too late: their window is already final and
-    they are dropped.
-    """
-    rows = polls.join(_admitted(landing), "file_name").where(common.is_rating_answer())
-    rows = rows.select(session_key().alias("session_key"), "batch_id").join(session_dates, "session_key")
-    own = F.try_element_at(F.map_from_entries("dates"), F.col("batch_id"))
-    held_on = F.coalesce(own, F.array_min("dates")["held_on"])
-    rows = rows.select("session_key", F.to_timestamp(held_on).alias("event_time"))
-    return (
-        rows.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", width).alias("w"), "session_key")
-        .agg(F.count(F.lit(1)).alias("answers"))
-        .select("session_key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "answers")
-    )
-
-
-def session_event_times(sessions: DataFrame) -> DataFrame:
-    """session_key -> ``dates``: for each batch that lists it, the earliest date it was held."""
-    return (
-        sessions.select(session_key().alias("session_key"), "batch_id", parse_feed_date("session_date").alias("d"))
-        .where(F.col("session_key").isNotNull() & F.col("d").isNotNull())
-        .groupBy("session_key", "batch_id")
-        .agg(F.min("d").alias("held_on"))
-        .groupBy("session_key")
-        .agg(F.collect_list(F.struct("batch_id", "held_on")).alias("dates"))
-    )
-
-
-def run_rating_windows(polls, landing, session_dates, output: str, checkpoint: str) -> None:
-    def write(batch: DataFrame, epoch: int) -> None:
-        overwrite_partitions(batch.withColumn("epoch", F.lit(epoch)), output, "epoch")
-
-    q = (
-        rating_windows_stream(polls, landing, session_dates)
-        .writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
-
-
 # ---------------------------------------------------------------- raw ingest and upserts
 
 

@@ -179,6 +179,14 @@ class IncrementalLoad:
         """Record that ``layer`` holds ``batches``; written after the layer's tables."""
         self._set(batches, True, layer)
 
+    def reopen(self, layer: str, batches: Collection[int]) -> None:
+        """Record that ``layer`` no longer holds ``batches`` in full; written before its tables change."""
+        self._set(batches, False, layer)
+
+    def replace(self, layer: str, tables: dict[str, DataFrame], batches: Collection[int]) -> None:
+        """Make ``tables``, by name, the content of ``batches`` in a layer."""
+        self._replace({(layer, name): df for name, df in tables.items()}, batches)
+
     # ------------------------------------------------------------ corrections
     def _people(self) -> DataFrame:
         """Attendee rows of the refined layer, refused ones included."""
@@ -396,7 +404,7 @@ class IncrementalLoad:
             {"modified_user": F.col("create_user"), "modified_date": F.col("create_date")}
         )
         rows = latest_versions(
-            versions, (id_col, *keys), (*attrs, "modified_user", "modified_date"), ("create_user", "create_date")
+            versions, (id_col,), (*keys, *attrs, "modified_user", "modified_date"), ("create_user", "create_date")
         )
         changed = F.col("first_batch_id") < F.col("last_batch_id")
         return rows.withColumns({c: F.when(changed, F.col(c)) for c in ("modified_user", "modified_date")})

@@ -271,8 +271,11 @@ class TrustedModel:
 
     @cached_property
     def registrant_history(self) -> DataFrame:
-        """(attendee_id, event_id, registration_no) valid over batches [vb, next_vb)."""
-        nxt = F.lead("batch_id").over(Window.partitionBy("attendee_id").orderBy("batch_id"))
+        """(attendee_id, event_id, registration_no) valid over batches [vb, next_vb).
+
+        A person merged from several spellings keeps the registration number of each.
+        """
+        nxt = F.lead("batch_id").over(Window.partitionBy(*REGISTRANT_KEY).orderBy("batch_id"))
         return self.history("registrant_dim").select(
             "attendee_id", "event_id", "registration_no", F.col("batch_id").alias("vb"), nxt.alias("next_vb")
         )
@@ -361,13 +364,7 @@ class TrustedModel:
         people = self.registered.groupBy("batch_id", "event_id", "attendee_id").agg(
             F.max(F.col("session_id").isNotNull()).alias("attended")
         )
-        counts = people.groupBy("batch_id", "event_id").agg(
-            F.count(F.lit(1)).cast("int").alias("registrant_count"),
-            F.count_if("attended").cast("int").alias("attendee_count"),
-        ).where(F.col("attendee_count") > 0)
-        return with_event_names(counts, self.history("event_dim")).select(
-            "batch_id", "event_id", "event_name", "registrant_count", "attendee_count"
-        )
+        return event_attendee_counts(people, self.history("event_dim"))
 
     @cached_property
     def attendee_session_fact(self) -> DataFrame:
@@ -402,9 +399,20 @@ class TrustedModel:
 
 
 def current_rows(name: str, versions: DataFrame) -> DataFrame:
-    """The current row of every key of a dimension, from its versions."""
+    """The current row of every id of a dimension, from its versions."""
     id_col, keys, attrs = DIMENSION_KEYS[name]
-    return latest_versions(versions, (id_col, *keys), attrs)
+    return latest_versions(versions, (id_col,), (*keys, *attrs))
+
+
+def event_attendee_counts(people: DataFrame, events: DataFrame) -> DataFrame:
+    """People and attendees per batch and event; ``people`` has a row per person, with ``attended``."""
+    counts = people.groupBy("batch_id", "event_id").agg(
+        F.count(F.lit(1)).cast("int").alias("registrant_count"),
+        F.count_if("attended").cast("int").alias("attendee_count"),
+    ).where(F.col("attendee_count") > 0)
+    return with_event_names(counts, events).select(
+        "batch_id", "event_id", "event_name", "registrant_count", "attendee_count"
+    )
 
 
 def with_event_names(rows: DataFrame, events: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.context import RunContext
-from podium.plans import loads, trusted, warehouse
+from podium.plans import loads, people, trusted, warehouse
 from podium.plans.layers import layer_schemas
 from podium.schemas import EVENT, FEEDS, INPERSON, POLL, RATING_QUESTION, SESSION, VIRTUAL
 from podium.sources.inputs import Inputs
@@ -147,6 +147,46 @@ def test_erased_people_are_gone_and_stay_away(spark, scratch):
     assert load.run() and _contents(load) == want
 
 
+def test_people_typed_differently_become_one(spark, scratch):
+    """Ann is typed in three ways, with two numbers. Blank addresses are nobody's."""
+    rows = {b: dict(feeds) for b, feeds in ROWS.items()}
+    rows[1][INPERSON] = [*ROWS[1][INPERSON], ("R8", "Anne", "Lee", " ANN@example.com ", "Engineer", "TX", "Opening"),
+                         ("R5", "Flo", "Ray", " ", None, "TX", "Opening"), ("R6", "Gus", "Ray", " ", None, "TX", "Opening")]
+    rows[2][POLL] = [*ROWS[2][POLL], (RATING_QUESTION, "2", "R8", "Poor", "Opening")]
+    rows[3][INPERSON] = [("R1", "A.", "Lee", "Ann@Example.com", "Lead", "TX", "Opening")]
+    first = {b: rows[b] for b in (1, 2)}
+    load = loads.IncrementalLoad(spark, Delivered(spark, first), scratch)
+    load.run_until_done()
+
+    def facts():
+        return {(r.batch_id, r.event_name): (r.registrant_count, r.attendee_count)
+                for r in load.trusted_tables()["event_attendee_fact"].collect()}
+
+    def sizes():
+        return [load.trusted_tables()[t].count() for t in people.PEOPLE_TABLES]
+
+    def ann():
+        found = load.trusted_tables()["registrant_dim"].where("lower(trim(email_address)) = 'ann@example.com'")
+        return [r.attendee_id for r in found.collect()]
+
+    counted, size, ids = facts(), sizes(), ann()
+    assert len(ids) == 2 and counted[1, "data days"] == (5, 5)
+    assert people.merge_people(load) == [1, 2]
+    assert facts() == {**counted, (1, "data days"): (4, 4)}
+    assert sizes() == [size[0] - 1, *size[1:]] and ann() == [min(ids)]
+    assert warehouse.check_links(load.trusted_tables()).where("orphan_rows > 0").count() == 0
+    assert people.merge_people(load) == []
+
+    # A later batch brings a third spelling; a corrected file has batch 1 derived again.
+    hours = {(1, POLL.name): 5}
+    load = loads.IncrementalLoad(spark, Delivered(spark, rows, hours), scratch)
+    load.run_until_done()
+    assert facts()[1, "data days"] == (4, 4) and len(ann()) == 2
+    answers = load.trusted_tables()["question_attendee_bridge"].where("batch_id = 2 and option_text = 'Poor'")
+    assert [r.attendee_id for r in answers.collect()] == [min(ids)]
+    assert people.merge_people(load) and ann() == [min(ids)]
+
+
 def test_every_version_of_a_session_keeps_its_attendance(clean):
     rows = warehouse.session_versions(clean).where("session_title = 'opening'").orderBy("version").collect()
     assert [(r.version, r.speakers, r.from_batch_id, r.to_batch_id, r.attendance_rows) for r in rows] == [

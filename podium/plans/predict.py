@@ -7,10 +7,12 @@ reminder was opened, and how many of the person's earlier sign-ups ended in a lo
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,11 +77,13 @@ def predict_no_shows(people: DataFrame, known: DataFrame) -> DataFrame:
     rows = rows.withColumn("held_out", held_out)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(labelCol="label", probabilityCol="chances", maxIter=50, regParam=0.001),
-    ]).fit(rows.where(~F.col("held_out")).withColumn("label", F.col("no_show").cast("double")))
-    # A model that saw people of one kind only has one class.
-    chance = F.coalesce(F.get(vector_to_array("chances"), F.lit(1)), F.lit(0.0))
-    return model.transform(rows).select(*people.columns, "held_out", chance.alias("probability"))
+        LogisticRegression(labelCol="label", maxIter=50, regParam=0.001),
+    ]).fit(rows.where(~F.col("held_out")).withColumn("label", F.col("no_show").cast("double"))).stages[-1]
+    # The fitted weights are plain numbers, so scoring needs no model object in the tasks. After people
+    # of one kind only, the intercept is infinite and the chance 0 or 1.
+    weighted = [F.lit(float(w)) * F.col(f) for f, w in zip(FEATURES, model.coefficients, strict=True)]
+    odds = reduce(add, weighted, F.lit(float(model.intercept)))
+    return rows.select(*people.columns, "held_out", (1 / (1 + F.exp(-odds))).alias("probability"))
 
 
 def no_show_predictor(spark: SparkSession, root: str) -> DataFrame:

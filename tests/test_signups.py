@@ -35,3 +35,12 @@ def test_one_arrival_one_outcome_or_no_rows(spark):
     assert len(found) == 40 and 0 < sum(r.held_out for r in found) < 40
     assert all(r.probability < 0.01 for r in found)
     assert predict_no_shows(people.limit(0), known).count() == 0
+
+
+def test_scoring_takes_only_numbers_into_the_tasks(spark):
+    rows = [(f"R{i}", "talk", i % 3 == 0, dt.datetime(2024, 5, 1 + i % 9)) for i in range(90)]
+    people = spark.createDataFrame(rows, "registration_no string, session_key string, no_show boolean, arrived_at timestamp")
+    known = people.select("registration_no", "session_key", *(F.col("no_show").cast("double").alias(f) for f in FEATURES))
+    found = predict_no_shows(people, known)
+    assert "UDF" not in found._jdf.queryExecution().toString()
+    assert all((r.probability > 0.5) == r.no_show for r in found.collect())

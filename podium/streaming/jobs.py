@@ -160,12 +160,12 @@ def run_raw_ingest(
             .orderBy("last", "batch_id")
             .collect()
         )
-        for row in order:
-            b = row.batch_id
-            load.load_raw([b])
+        completed = [row.batch_id for row in order]
+        if completed:
+            load.load_raw(completed)
             if on_batches:
-                on_batches([b])
-            load.complete("raw", [b])
+                on_batches(completed)
+            load.complete("raw", completed)
 
     q = (
         arrivals.writeStream.foreachBatch(step)

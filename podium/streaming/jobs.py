@@ -179,7 +179,7 @@ def run_raw_ingest(
 class SessionUpsert:
     """Merges each completed batch's sessions into the session dimension, in order of completion.
 
-    Called with batch ids as batches complete. What every batch says about events and sessions
+    Called with the ids of the batches that completed, in order. What every batch says about events and sessions
     is kept in the warehouse under its place in that order, so a restarted stream goes on from
     the last merge.
     """
@@ -195,20 +195,21 @@ class SessionUpsert:
         return self.wh.read("stream", name, schema=self.schemas["trusted", name])
 
     def __call__(self, batches: list[int]) -> None:
-        for b in batches:
-            stored = {d: self._stored(d) for d in self.DIMENSIONS}
-            tops = {d: stored[d].agg(F.max("batch_id"), F.max(key)).first() for d, key in self.DIMENSIONS.items()}
-            place = 1 + max(top[0] or 0 for top in tops.values())
-
-            def rows(feed: Feed) -> DataFrame:
-                own = admitted_feed(self.inputs, feed).where(F.col("batch_id") == b)
-                return own.withColumn("batch_id", F.lit(place).cast("long"))
-
-            events, sessions = refine_events(rows(EVENT))[0], refine_sessions(rows(SESSION))[0]
-            ids = {d: top[1] or 0 for d, top in tops.items()}
-            model = TrustedModel(Refined(events, sessions, None, None), Stored(stored, stored, ids))
-            for d, versions in (("event_dim", model.event_versions), ("session_dim", model.session_versions)):
-                replace_batches(versions, self.wh.path("stream", d), [place])
+        stored = {d: self._stored(d) for d in self.DIMENSIONS}
+        tops = {d: stored[d].agg(F.max("batch_id"), F.max(key)).first() for d, key in self.DIMENSIONS.items()}
+        first = 1 + max(top[0] or 0 for top in tops.values())
+        order = self.wh.spark.createDataFrame([(b, first + i) for i, b in enumerate(batches)], "batch_id long, place long")
+
+        def rows(feed: Feed) -> DataFrame:
+            own = admitted_feed(self.inputs, feed).join(F.broadcast(order), "batch_id")
+            return own.withColumn("batch_id", F.col("place")).drop("place")
+
+        events, sessions = refine_events(rows(EVENT))[0], refine_sessions(rows(SESSION))[0]
+        ids = {d: top[1] or 0 for d, top in tops.items()}
+        model = TrustedModel(Refined(events, sessions, None, None), Stored(stored, stored, ids))
+        places = range(first, first + len(batches))
+        for d, versions in (("event_dim", model.event_versions), ("session_dim", model.session_versions)):
+            replace_batches(versions, self.wh.path("stream", d), places)
 
     def current(self) -> DataFrame:
         return current_rows("session_dim", self._stored("session_dim")).select(

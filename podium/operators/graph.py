@@ -2,8 +2,9 @@
 
 Connected components use the alternating large-star / small-star rounds of
 Kiveris et al. (2014), which converge in O(log n) rounds and never collect a
-component in one place. Weighted PageRank over "shares a member" graphs works on
-the member-to-node incidence directly, so node pairs are never enumerated.
+component in one place. Weighted PageRank over "shares a member" graphs counts the pairs of
+nodes once and then reads only those counts. Members with very many nodes stay incidence
+rows, so that no member is expanded into the square of its nodes.
 Lineage is cut with reliable checkpoints between rounds.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.operators.keys import materialise
+from podium.operators.keys import index_rows, materialise
 
 
 def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
@@ -102,6 +103,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return out.join(sizes, "component").select("node", "component", "size")
 
 
+# A member of more nodes than this is not expanded into pairs of nodes.
+PAIRED_NODES = 64
+
+
+def _paired(inc: DataFrame) -> DataFrame:
+    """(src, dst, w) of every two nodes of a member, both ways: how many members have both.
+
+    Members with the same nodes are counted first and expanded once.
+    """
+    sets = inc.groupBy("member").agg(F.array_sort(F.collect_list("node")).alias("nodes"))
+    alike = sets.groupBy("nodes").agg(F.count(F.lit(1)).alias("members"))
+    first = alike.select("nodes", "members", F.explode("nodes").alias("src"))
+    both = first.select("src", F.explode("nodes").alias("dst"), "members")
+    return both.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("members").alias("w"))
+
+
 def coattendance_pagerank(
     incidence: DataFrame,
     all_nodes: DataFrame | None = None,
@@ -115,24 +132,39 @@ def coattendance_pagerank(
     ``incidence`` holds (member, node) pairs. The weight of an edge s-t is the
     number of distinct members naming both; ranks propagate over weights
     normalised per source, a node without edges spreads its rank over all nodes,
-    and ranks sum to 1. With W = A'A (A the incidence, diagonal removed), a step
-    needs only per-member sums: sum_s x(s) W[s,t] = sum over members p of t of
-    (X(p) - x(t)), X(p) being the sum of x over p's nodes, a window over the
-    incidence partitioned by member. ``all_nodes`` (column ``node``) adds nodes
+    and ranks sum to 1. For members of up to ``PAIRED_NODES`` nodes the weights are counted
+    once. For the others a step needs only per-member sums: sum_s x(s) W[s,t] = sum over
+    members p of t of (X(p) - x(t)), X(p) being the sum of x over p's nodes, a window over
+    their incidence partitioned by member. ``all_nodes`` (column ``node``) adds nodes
     without members. Iterates until the L1 change is below ``tol``; returns
     (node, rank), and raises if ``max_iter`` steps do not get there.
     """
-    inc = materialise(incidence.select("member", "node").distinct().repartition("member"))
-    deg = inc.groupBy("member").agg(F.count(F.lit(1)).alias("deg"))
-    per_node = inc.join(deg, "member").groupBy("node").agg(F.sum(F.col("deg") - 1).alias("out_w"))
+    named = materialise(incidence.select("member", "node").where("member is not null and node is not null").distinct())
+    deg = named.groupBy("member").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") > PAIRED_NODES)
+    large = materialise(named.join(deg, "member"))
+    pairs = materialise(_paired(named.join(deg, "member", "left_anti")))
+    weights = pairs.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("w")).unionByName(
+        large.select("node", (F.col("deg") - 1).alias("w"))
+    )
+    # Nodes of members without a second node have no edges.
+    per_node = named.select("node").distinct().join(
+        weights.groupBy("node").agg(F.sum("w").alias("out_w")), "node", "left"
+    ).select("node", F.coalesce("out_w", F.lit(0)).alias("out_w"))
     if all_nodes is not None:
         per_node = all_nodes.select("node").distinct().join(per_node, "node", "full_outer").select(
             "node", F.coalesce("out_w", F.lit(0)).alias("out_w")
         )
-    nodes = materialise(per_node)
-    n = nodes.count()
+    names = materialise(index_rows(per_node, "id"))
+    n = names.count()
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
+        return names.select("node", F.lit(0.0).alias("rank"))
+    # The steps read numbers in place of names, which are put back at the end.
+    nodes = materialise(names.select(F.col("id").alias("node"), "out_w"))
+    ids = names.select("node", "id")
+    inc = materialise(large.join(ids, "node").select("member", F.col("id").alias("node")).repartition("member"))
+    any_large = not inc.isEmpty()
+    edges = pairs.join(ids.toDF("src", "node"), "src").join(ids.toDF("dst", "to"), "dst")
+    edges = materialise(edges.select("node", "to", "w").repartition("node"))
     base = (1.0 - damping) / n
     by_member = Window.partitionBy("member")
 
@@ -145,8 +177,13 @@ def coattendance_pagerank(
         x = nodes.join(rank, "node").select(
             "node", F.when(F.col("out_w") > 0, F.col("rank") / F.col("out_w")).otherwise(0.0).alias("x")
         )
-        rows = inc.join(x, "node").withColumn("xsum", F.sum("x").over(by_member))
-        y = rows.groupBy("node").agg(F.sum(F.col("xsum") - F.col("x")).alias("y"))
+        if any_large:
+            x = materialise(x)  # read twice below, which would double the plan at every step
+        given = edges.join(x, "node").select(F.col("to").alias("node"), (F.col("x") * F.col("w")).alias("y"))
+        if any_large:
+            rows = inc.join(x, "node").withColumn("xsum", F.sum("x").over(by_member))
+            given = given.unionByName(rows.select("node", (F.col("xsum") - F.col("x")).alias("y")))
+        y = given.groupBy("node").agg(F.sum("y").alias("y"))
         return nodes.join(y, "node", "left").select(
             "node",
             (F.lit(base) + F.lit(damping) * (F.coalesce("y", F.lit(0.0)) + F.lit(spread))).alias("rank"),
@@ -166,5 +203,5 @@ def coattendance_pagerank(
         state = nxt
         # The change over several steps bounds the change of the last one.
         if change is not None and change < tol:
-            return state
+            return names.join(state.select(F.col("node").alias("id"), "rank"), "id").select("node", "rank")
     raise RuntimeError(f"PageRank still changes by {change} after {max_iter} steps")

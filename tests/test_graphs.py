@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from podium.functions.text import norm_lower
+from podium.operators import graph
 from podium.operators.graph import coattendance_pagerank, connected_components, star_edges
 from podium.plans import graphs
 
@@ -78,6 +79,15 @@ def _dense_pagerank(members, nodes, d=0.85):
     return {k: r[i] for k, i in idx.items()}
 
 
+def test_pagerank_is_the_same_for_members_too_large_to_pair(spark, monkeypatch):
+    monkeypatch.setattr(graph, "PAIRED_NODES", 2)
+    members = {"p1": ["a", "b", "c", "d"], "p2": ["b", "c"], "p3": ["b", "c"], "p4": ["e"], "p5": ["a", "d", "f"]}
+    inc = spark.createDataFrame([(p, s) for p, ss in members.items() for s in ss], "member string, node string")
+    got = {r.node: r.rank for r in coattendance_pagerank(inc).collect()}
+    want = _dense_pagerank(members, sorted({s for ss in members.values() for s in ss}))
+    assert set(got) == set(want) and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
 def test_pagerank_matches_dense_computation(spark):
     # Members naming nodes; node 9 has no members and node 8 shares none.
     members = {"p1": ["a", "b", "c"], "p2": ["b", "c"], "p3": ["c", "d"], "p4": ["e"], "p5": ["a", "d", "f"], "p6": ["h"]}

@@ -2,8 +2,11 @@
 
 import uuid
 
+from pyspark.sql import functions as F
+
 from podium.operators.keys import checkpoint_dir
 from podium.plans import loads, publish, trusted
+from podium.sources.tables import replace_batches
 
 
 def _wh(spark):
@@ -66,3 +69,11 @@ def test_second_quality_run_reports_itself(spark, small):
         report = publish.run_quality_checkpoint(spark, small, results=results)
         assert report.count() == sum(map(len, publish.SUITES.values()))
     assert spark.read.parquet(results).count() == 2 * report.count()
+
+
+def test_batch_is_written_to_one_file(spark, scratch):
+    rows = spark.range(0, 4000, 1, 8).select("id", (F.col("id") % 3).alias("batch_id"))
+    replace_batches(rows, f"{scratch}/t", [0, 1, 2])
+    table = spark.read.parquet(f"{scratch}/t")
+    assert table.select("batch_id", F.input_file_name()).distinct().count() == 3
+    assert sorted(r.id for r in table.collect()) == list(range(4000))

@@ -74,7 +74,7 @@ def recommend_sessions(spark: SparkSession, root: str, top: int = 5) -> DataFram
     held = common.attendees(inp, "registration_no", "session_title").select(
         F.col("registration_no").alias("member"), session_key().alias("item")
     )
-    found = recommend_items(held.distinct().join(listed, "item", "left_semi"), top)
+    found = recommend_items(held.join(listed, "item", "left_semi"), top)
     return found.select(
         F.col("member").alias("registration_no"), "rank", F.col("item").alias("session_key"), "score"
     )

@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from podium.operators.keys import checkpoint_dir
+from podium.operators.keys import checkpoint_dir, number_rows, stored
 from podium.plans import loads, publish, trusted
 from podium.sources.tables import replace_batches
 
@@ -77,3 +77,17 @@ def test_batch_is_written_to_one_file(spark, scratch):
     table = spark.read.parquet(f"{scratch}/t")
     assert table.select("batch_id", F.input_file_name()).distinct().count() == 3
     assert sorted(r.id for r in table.collect()) == list(range(4000))
+
+
+def test_row_numbers_follow_the_order_of_rows(spark):
+    rows = spark.range(0, 5000, 1, 12).select((5000 - F.col("id")).alias("n"))
+    numbered = number_rows(rows, ["n"], "at", 7)
+    assert numbered.where("at != n + 6").isEmpty() and numbered.count() == 5000
+
+
+def test_stored_lookup_is_sent_to_the_rows(spark):
+    ids = spark.range(100000)
+    lookup = stored(ids.join(ids.withColumnRenamed("id", "other"), F.expr("id = other")).where("id < 50"))
+    large = stored(spark.range(2000000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text")))
+    plan = large.join(lookup, "id")._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan

@@ -20,7 +20,11 @@ _POLLS = admitted_sql(("feed_poll", "polls"))
 
 
 def repeat_answers(spark: SparkSession, root: str) -> DataFrame:
-    """Registrants who answered one question for one session more than once."""
+    """Registrants who answered one question for one session more than once.
+
+    The few options and files of a group are kept as sets, so that answers are shuffled once. A
+    distinct count would shuffle them by option first.
+    """
     p = common.polls(Inputs(spark, root)).where(
         F.col("attendee_registration_no").isNotNull()
         & F.col("poll_question").isNotNull()
@@ -34,8 +38,8 @@ def repeat_answers(spark: SparkSession, root: str) -> DataFrame:
         )
         .agg(
             F.count(F.lit(1)).alias("answers"),
-            F.count_distinct("poll_option").alias("distinct_options"),
-            (F.min("file_name") == F.max("file_name")).alias("same_file"),
+            F.size(F.collect_set("poll_option")).cast("long").alias("distinct_options"),
+            (F.size(F.collect_set("file_name")) == 1).alias("same_file"),
         )
         .where(F.col("answers") > 1)
     )

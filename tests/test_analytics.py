@@ -1,5 +1,7 @@
 """Analytics jobs against DuckDB statements over the same tables."""
 
+import re
+
 import pytest
 
 from podium.plans import attendance, capacity, feed_checks, polls, speakers
@@ -40,3 +42,11 @@ CASES = [
 def test_matches_sql(spark, small, odd, job, sql):
     for root in (small, odd):
         assert_same(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("job,column,tables", [
+    (polls.repeat_answers, "attendee_registration_no", 1),
+])
+def test_repeated_rows_are_shuffled_once(spark, small, job, column, tables):
+    plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(rf"Exchange hashpartitioning\({column}", plan)) == tables

@@ -53,14 +53,17 @@ FROM (SELECT l.batch_id, t.*, count(*) AS n FROM {f.table} t
 
 
 def duplicate_feed_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Row contents (file_name aside) occurring more than once in a feed table."""
+    """Row contents (file_name aside) occurring more than once in a feed table.
+
+    The few files that hold a row are kept as a set, so that the rows are shuffled once.
+    """
     inp = Inputs(spark, root)
     out = []
     for feed in FEEDS:
         cols = list(feed.columns)
-        per_file = inp.feed(feed).groupBy(*cols, FILE_NAME).agg(F.count(F.lit(1)).alias("n"))
-        per_row = per_file.groupBy(*cols).agg(
-            F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("files")
+        per_row = inp.feed(feed).groupBy(*cols).agg(
+            F.count(F.lit(1)).alias("occurrences"),
+            F.size(F.collect_set(F.struct(FILE_NAME))).cast("long").alias("files"),
         )
         out.append(
             per_row.where(F.col("occurrences") > 1).select(

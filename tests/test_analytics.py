@@ -5,6 +5,7 @@ import re
 import pytest
 
 from podium.plans import attendance, capacity, feed_checks, polls, speakers
+from podium.schemas import FEEDS
 from tests.compare import assert_same
 
 CASES = [
@@ -45,7 +46,7 @@ def test_matches_sql(spark, small, odd, job, sql):
 
 
 @pytest.mark.parametrize("job,column,tables", [
-    (polls.repeat_answers, "attendee_registration_no", 1),
+    (polls.repeat_answers, "attendee_registration_no", 1), (feed_checks.duplicate_feed_rows, "", len(FEEDS)),
 ])
 def test_repeated_rows_are_shuffled_once(spark, small, job, column, tables):
     plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A bare time of day: 1-2 digit hour, minute and optional second.
-TIME_OF_DAY = r"^(\d{1,2}):(\d{1,2})(?::(\d{1,2}))?\z"
+# A bare time of day that exists: hour, minute and optional second of one or two digits each.
+TIME_OF_DAY = r"^(?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d)?\z"
 # A full timestamp written as yyyy-MM-dd H:m[:s].
 FULL_STAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?\z"
 
@@ -16,14 +16,13 @@ def _c(col: str | Column) -> Column:
 
 
 def time_of_day_seconds(col: str | Column) -> Column:
-    """Seconds after midnight of a valid ``H:m[:s]`` string, else NULL."""
+    """Seconds after midnight of a valid ``H:m[:s]`` string, else NULL.
+
+    One pattern checks the whole string and one cast reads it: matching each part costs several times as much.
+    """
     c = _c(col)
-    h = F.regexp_extract(c, TIME_OF_DAY, 1).cast("int")
-    m = F.regexp_extract(c, TIME_OF_DAY, 2).cast("int")
-    s_txt = F.regexp_extract(c, TIME_OF_DAY, 3)
-    s = F.when(s_txt == "", F.lit(0)).otherwise(s_txt.cast("int"))
-    ok = c.rlike(TIME_OF_DAY) & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(ok, h * 3600 + m * 60 + s)
+    on_a_day = F.concat(F.lit("1970-01-01 "), c).try_cast("timestamp_ntz")
+    return F.when(c.rlike(TIME_OF_DAY), F.hour(on_a_day) * 3600 + F.minute(on_a_day) * 60 + F.second(on_a_day))
 
 
 def time_of_day_minutes(col: str | Column) -> Column:

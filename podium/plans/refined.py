@@ -8,6 +8,8 @@ every batch at once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,17 +143,17 @@ def refine_registrants(
     ip = ip.withColumn("on_date", F.lit(None).cast("date")).withColumn("ambiguous", F.lit(False))
     rows = ip.unionByName(vr)
     is_virtual = F.col("attendee_type") == VIRTUAL_TYPE
-    reasons = _reasons(
-        ("missing_required", missing),
-        ("partial_times", is_virtual & partial),
-        ("ambiguous_session", is_virtual & both & F.coalesce("ambiguous", F.lit(False))),
-    )
-    checked = rows.withColumn("reasons", reasons)
-    ok = F.size("reasons") == 0
-    accepted = checked.where(ok).withColumns(
+    flags = {
+        "missing_required": missing,
+        "partial_times": is_virtual & partial,
+        "ambiguous_session": is_virtual & both & F.coalesce("ambiguous", F.lit(False)),
+    }
+    # Only rejected rows need their reasons listed, which costs far more than the flags.
+    refused = reduce(Column.__or__, flags.values())
+    accepted = rows.where(~refused).withColumns(
         {"login_time": _on_date("on_date", "login_time"), "logout_time": _on_date("on_date", "logout_time")}
     ).select(*REGISTRANT_OUT)
-    rejected = checked.where(~ok).select(
+    rejected = rows.where(refused).withColumn("reasons", _reasons(*flags.items())).select(
         F.col("attendee_type").alias("source"),
         "registration_no",
         "email_address",

@@ -1,6 +1,7 @@
 """Refined-layer jobs against DuckDB statements (row ids are checked apart)."""
 
 from podium.plans import refined
+from podium.sources.inputs import Inputs
 from tests.compare import assert_same
 
 
@@ -38,7 +39,6 @@ def test_registrant_rejects(spark, small, odd):
 
 def test_accepted_plus_rejected_is_input(spark, odd):
     from podium.schemas import INPERSON, VIRTUAL
-    from podium.sources.inputs import Inputs
     from podium.sources.landing import admitted_feed
 
     inp = Inputs(spark, odd)
@@ -48,6 +48,11 @@ def test_accepted_plus_rejected_is_input(spark, odd):
     assert ok + bad == total
 
 
+def test_accepted_rows_list_no_reasons(spark, odd):
+    plan = refined._registrants(Inputs(spark, odd))[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "missing_required" not in plan
+
+
 def test_refined_poll(spark, small, odd):
     for root in (small, odd):
         assert_same(refined.refined_poll(spark, root), root, refined.REFINED_POLL_SQL)
